@@ -30,11 +30,13 @@ def correlation_matrix(df: DataFrame, cols: list[str], method: str = "pearson")
     """All ordered pairs ``(col_a, col_b, corr)``; null where a column is constant."""
     vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("v"))
     m = Correlation.corr(vec, "v", method).first()[0].toArray()
+    spread = df.agg(*[(F.max(c) > F.min(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(m[i][j])
-            rows.append((a, b, None if math.isnan(v) else v))
+            constant = not spread[f"s{i}"] or not spread[f"s{j}"]
+            rows.append((a, b, None if math.isnan(v) or constant else v))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
@@ -71,10 +73,21 @@ def ks_normal(df: DataFrame, col: str) -> tuple[float, float]:
 
 
 def kolmogorov_p_value(n: int, d: float, terms: int = 100) -> float:
-    """Asymptotic p-value ``2 Σ_{k≥1} (-1)^(k-1) exp(-2 k² n D²)``, capped to [0, 1]."""
-    if n == 0:
+    """Asymptotic p-value ``2 Σ_{k≥1} (-1)^(k-1) exp(-2 k² n D²)``, capped to [0, 1].
+
+    For small ``λ = √n·D`` that alternating series converges slowly, so the same
+    law is evaluated through its equivalent form
+    ``1 - √(2π)/λ · Σ_{k≥1} exp(-(2k-1)² π² / (8 λ²))``.
+    """
+    if n == 0 or d is None:
         return None
-    s = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * n * d * d) for k in range(1, terms + 1))
+    lam = math.sqrt(n) * d
+    if lam < 1.18:
+        if lam <= 0:
+            return 1.0
+        s = sum(math.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8 * lam * lam)) for k in range(1, terms + 1))
+        return min(1.0, max(0.0, 1.0 - math.sqrt(2 * math.pi) / lam * s))
+    s = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam) for k in range(1, terms + 1))
     return min(1.0, max(0.0, 2.0 * s))
 
 
