@@ -230,3 +230,12 @@ def item_cooccurrence_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     b = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rb"))
     return (a.join(b, "user_id").groupBy("item_a", "item_b")
             .agg(F.sum(F.col("ra") * F.col("rb")).alias("value")))
+
+
+def rating_truncated_svd(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Top-k singular values and right singular vectors over items of the current-rating matrix."""
+    from orrery.operators.linalg import truncated_svd_entries
+    cur = current_matrix(spark, base_dir)
+    sigma, v = truncated_svd_entries(cur, "user_id", "item_id", "rating", k=k)
+    sig = spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(sigma)], "component int, sigma double")
+    return v.join(F.broadcast(sig), "component").select("component", "item_id", "loading", "sigma")

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-               mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as the managed table ``name`` (replacing it by default) and return the table.
+def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name``, replacing what the name showed before, and return the table.
 
-    Reading the written table back gives downstream steps a short lineage that does
-    not recompute the producing job.
+    Each call writes a new folder ``<warehouse>/<name>/run-<id>`` and points the
+    table name at it, so readers switch to the new rows at once and no earlier
+    files are deleted. Reading the written table back gives downstream steps a
+    short lineage that does not recompute the producing job.
     """
-    writer = df.write.mode(mode)
+    spark = df.sparkSession
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{root}/{name}/run-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
