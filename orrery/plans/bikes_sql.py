@@ -32,3 +32,11 @@ WITH h AS (SELECT * FROM (SELECT DISTINCT ON (instant) * FROM bike_hours)
            WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _COLS)})
 SELECT col_a, col_b, CASE WHEN isnan(corr) THEN NULL ELSE corr END AS corr FROM ({_PAIRS})
 """
+
+STATION_DAILY = """
+SELECT station_id, dteday, count(cnt) AS n_hours,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_cnt,
+       CAST(coalesce(sum(CASE WHEN cnt IS NOT NULL THEN casual END), 0) AS BIGINT) AS total_casual,
+       CAST(coalesce(sum(CASE WHEN cnt IS NOT NULL THEN registered END), 0) AS BIGINT) AS total_registered
+FROM (SELECT DISTINCT ON (instant) * FROM bike_hours) GROUP BY 1, 2
+"""

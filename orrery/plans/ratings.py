@@ -239,3 +239,18 @@ def rating_truncated_svd(spark: SparkSession, base_dir: str, k: int = 3) -> Data
     sigma, v = truncated_svd_entries(cur, "user_id", "item_id", "rating", k=k)
     sig = spark.createDataFrame([(j + 1, float(s)) for j, s in enumerate(sigma)], "component int, sigma double")
     return v.join(F.broadcast(sig), "component").select("component", "item_id", "loading", "sigma")
+
+
+def current_ratings_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                           batch_format: str = "yyyy") -> DataFrame:
+    """Merge rating events batch by batch of ``loaded_at`` into the current rating per pair.
+
+    ``state_dir`` holds the snapshots and the commit log; passing the same folder
+    again resumes after the last committed batch. By default a fresh folder under
+    the checkpoint root is used.
+    """
+    import uuid
+    from orrery.session import checkpoint_root
+    from orrery.streaming.upsert import merge_in_batches
+    state = state_dir or f"{checkpoint_root(spark).rstrip('/')}/current_ratings-{uuid.uuid4().hex}"
+    return merge_in_batches(spark, read_table(spark, base_dir, "ratings"), state, batch_format)

@@ -151,3 +151,18 @@ WITH c AS ({CURRENT_MATRIX})
 SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.rating * b.rating) AS value
 FROM c a JOIN c b USING (user_id) GROUP BY 1, 2
 """
+
+CURRENT_RATINGS_UPSERT = f"""
+WITH v AS ({VALID_EVENTS})
+SELECT user_id, item_id,
+       arg_max(rating, struct_pack(h := rated_at IS NOT NULL, r := rated_at, l := loaded_at, v := rating)) AS rating,
+       arg_max(rated_at, struct_pack(h := rated_at IS NOT NULL, r := rated_at, l := loaded_at, v := rating)) AS rated_at,
+       count(*) AS n_events, max(loaded_at) AS last_loaded_at
+FROM v GROUP BY user_id, item_id
+"""
+
+DAILY_ITEM_COUNTS = f"""
+SELECT item_id, CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, sum(rating) AS sum_rating,
+       sum(rating) / count(*) AS mean_rating
+FROM ({VALID_EVENTS}) WHERE rated_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ SQL_CASES = [
     ("rating_sparse_rows", R.rating_sparse_rows, S.RATING_SPARSE_ROWS),
     ("rating_blocks", R.rating_blocks, S.RATING_BLOCKS),
     ("item_cooccurrence_gram", R.item_cooccurrence_gram, S.ITEM_COOCCURRENCE_GRAM),
+    ("current_ratings_upsert", R.current_ratings_upsert, S.CURRENT_RATINGS_UPSERT),
 ]
 
 
