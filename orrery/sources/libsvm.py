@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INDEX = r"^[0-9]+$"
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A whole valid line: a decimal label, then whitespace-separated index:value tokens.
+_LINE = rf"^{_NUM}(?:\s+[0-9]+:{_NUM})*$"
 
 
 def parse_lines(svm_lines: DataFrame) -> DataFrame:
@@ -14,36 +15,38 @@ def parse_lines(svm_lines: DataFrame) -> DataFrame:
 
     A line is valid when the label is a decimal number, every other token is
     ``index:value`` with a decimal integer index of at least 1 and a decimal value,
-    and the indices strictly ascend. Returns ``line_no, label, pairs, valid`` plus
-    ``skipped`` for blank and comment lines.
+    and the indices strictly ascend. The token syntax is checked by one regular
+    expression over the whole line and the fields are pulled out with
+    ``regexp_extract_all``, all in the JVM. Returns ``line_no, skipped, label, idx,
+    vals, valid``.
     """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     skipped = (text == "") | text.startswith("#")
-    toks = F.split(text, r"\s+")
-    pair_toks = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    pairs = F.transform(pair_toks, lambda t: F.struct(
-        F.when(F.split(t, ":").getItem(0).rlike(_INDEX) & (F.size(F.split(t, ":")) == 2),
-               F.split(t, ":").getItem(0).try_cast("int")).alias("i"),
-        F.when(F.get(F.split(t, ":"), 1).rlike(_NUMBER), F.get(F.split(t, ":"), 1).try_cast("double")).alias("v")))
-    label_tok = toks.getItem(0)
-    parsed = svm_lines.select("line_no", skipped.alias("skipped"),
-                              F.when(label_tok.rlike(_NUMBER), label_tok.try_cast("double")).alias("label"),
-                              pairs.alias("pairs"))
-    ok_pairs = F.forall("pairs", lambda p: p["i"].isNotNull() & p["v"].isNotNull() & (p["i"] >= 1))
-    ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size("pairs") - 1, F.lit(1))),
-                         lambda j: (F.size("pairs") < 2) | (F.get(F.col("pairs"), j)["i"] > F.get(F.col("pairs"), j - 1)["i"]))
-    valid = ~F.col("skipped") & F.col("label").isNotNull() & ok_pairs & ascending
-    return parsed.withColumn("valid", valid)
+    well_formed = text.rlike(_LINE)
+    idx = F.regexp_extract_all(text, F.lit(r"\s([0-9]+):"), 1)
+    vals = F.regexp_extract_all(text, F.lit(rf"\s[0-9]+:({_NUM})"), 1)
+    parsed = svm_lines.select(
+        "line_no", skipped.alias("skipped"), well_formed.alias("_wf"),
+        F.when(well_formed, F.regexp_extract(text, rf"^({_NUM})", 1).try_cast("double")).alias("label"),
+        F.when(well_formed, F.transform(idx, lambda x: x.try_cast("int"))).alias("idx"),
+        F.when(well_formed, F.transform(vals, lambda x: x.try_cast("double"))).alias("vals"))
+    idx_c, vals_c = F.col("idx"), F.col("vals")
+    ascending = idx_c == F.array_sort(F.array_distinct(idx_c))
+    complete = (F.size(F.array_compact(idx_c)) == F.size(idx_c)) & (F.size(F.array_compact(vals_c)) == F.size(vals_c))
+    valid = (~F.col("skipped") & F.col("_wf") & F.col("label").isNotNull()
+             & F.coalesce(F.array_min(idx_c) >= 1, F.lit(True)) & complete & ascending)
+    return parsed.withColumn("valid", valid).drop("_wf")
 
 
 def split_parsed(svm_lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Return ``(rows, quarantine, d)``: dense rows of length d (largest valid index) and bad lines."""
     parsed = parse_lines(svm_lines)
     good = parsed.where("valid")
-    d = good.select(F.max(F.array_max(F.transform("pairs", lambda p: p["i"])))).first()[0] or 0
-    m = F.map_from_entries(F.transform("pairs", lambda p: F.struct(p["i"], p["v"])))
-    dense = F.transform(F.sequence(F.lit(1), F.lit(d)), lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0.0))) \
-        if d > 0 else F.array().cast("array<double>")
+    d = good.select(F.max(F.array_max("idx"))).first()[0] or 0
+    # Lambdas below see only their own variables, so the parsed arrays are evaluated once per row.
+    dense = F.aggregate(F.arrays_zip(F.col("idx").alias("i"), F.col("vals").alias("v")),
+                        F.array_repeat(F.lit(0.0), F.lit(d)),
+                        lambda acc, p: F.transform(acc, lambda x, k: F.when(k + 1 == p["i"], p["v"]).otherwise(x)))
     rows = good.select("line_no", "label", dense.alias("features"))
     quarantine = parsed.where(~F.col("skipped") & ~F.col("valid")).select("line_no")
     return rows, quarantine, int(d)
