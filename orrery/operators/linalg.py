@@ -143,3 +143,18 @@ def count_agreeing(df: DataFrame, a: str, b: str, tol: float) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_images"), F.count_if(ok).alias("n_agree"))
 
 
+
+
+def transpose_entries(entries: DataFrame, i: str = "i", j: str = "j") -> DataFrame:
+    """Swap the row and column index of every entry."""
+    return entries.select(F.col(j).alias(i), F.col(i).alias(j), *[c for c in entries.columns if c not in (i, j)])
+
+
+def multiply_entries(a: DataFrame, b: DataFrame, value: str = "v") -> DataFrame:
+    """Product of two sparse matrices given as ``(i, j, v)`` entries: join on the inner index, sum per cell.
+
+    Duplicate entries in either input add up, as in a tiled product.
+    """
+    left = a.select(F.col("i"), F.col("j").alias("_k"), F.col(value).alias("_a"))
+    right = b.select(F.col("i").alias("_k"), F.col("j"), F.col(value).alias("_b"))
+    return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias(value))
