@@ -65,3 +65,12 @@ def test_implicit_and_audience_run(spark, sf001):
     ap = M.als_map_at_k(spark, sf001).toPandas()
     assert ap["ap_at_10"].between(0, 1).all()
     assert ((ap["ap_at_10"] == 0) == (ap["n_hits"] == 0)).all()
+
+
+def test_kfold_rmse_covers_every_event(spark, sf001):
+    from orrery.plans.ratings import load_valid
+    out = M.als_kfold_rmse(spark, sf001).orderBy("fold").toPandas()
+    n = load_valid(spark, sf001).count()
+    assert list(out["fold"]) == [1, 2, 3, 4, 5]
+    assert out["n_test"].sum() == n and (out["n_train"] + out["n_test"] == n).all()
+    assert (out["n_scored"] <= out["n_test"]).all()
