@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orrery.functions import unit_hash
 from orrery.operators import evaluation as ev
 from orrery.operators import features as fe
+from orrery.operators.tuning import run_concurrently
 from orrery.operators.models import gradient_descent, logistic_probability, margin_expr, probability_of_one
 from orrery.sources import pages as psrc
 from orrery.sources.tables import read_table
@@ -177,10 +178,10 @@ def page_classifier_compare(spark: SparkSession, base_dir: str) -> DataFrame:
         ("naive_bayes", "category", lambda: _nb_scored(sets, "category")),
         ("decision_tree", "raw", lambda: _tree_scored(sets, "raw", "entropy", 5)),
     ]
-    rows = []
-    for model, fset, run in runs:
-        rep = ev.binary_report(run(), "score", "prediction", "label")
-        rows.append((model, fset, rep["accuracy"], rep["area_under_pr"], rep["area_under_roc"]))
+    def measure(r):
+        rep = ev.binary_report(r[2](), "score", "prediction", "label")
+        return (r[0], r[1], rep["accuracy"], rep["area_under_pr"], rep["area_under_roc"])
+    rows = run_concurrently(measure, runs)
     sets.unpersist()
     return spark.createDataFrame(rows, "model string, feature_set string, accuracy double, "
                                        "area_under_pr double, area_under_roc double")
@@ -189,21 +190,18 @@ def page_classifier_compare(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_param_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC area as one setting varies, each model fitted and scored on the same labelled pages."""
     sets = feature_sets(load_labelled(spark, base_dir)).cache()
-    rows = []
-
-    def add(model, param, value, scored):
-        rows.append((model, param, float(value), ev.binary_areas(scored, "score", "label")[0]))
-    for it in [1, 5, 10, 50]:
-        add("logistic_sgd", "iterations", it, _sgd_scored(sets, "scaled_category", "logistic", it, 1.0, 0.0))
-    for step in [0.001, 0.01, 0.1, 1.0, 10.0]:
-        add("logistic_sgd", "step", step, _sgd_scored(sets, "scaled_category", "logistic", 10, step, 0.0))
-    for reg in [0.001, 0.01, 0.1, 1.0, 10.0]:
-        add("logistic_sgd", "l2", reg, _sgd_scored(sets, "scaled_category", "logistic", 10, 1.0, reg))
-    for impurity in ["entropy", "gini"]:
-        for depth in [1, 2, 3, 4, 5, 10, 20]:
-            add("decision_tree", f"depth_{impurity}", depth, _tree_scored(sets, "raw", impurity, depth, True))
-    for lam in [0.001, 0.01, 0.1, 1.0, 10.0]:
-        add("naive_bayes", "lambda", lam, _nb_scored(sets, "category", lam))
+    runs = ([("logistic_sgd", "iterations", it, lambda it=it: _sgd_scored(sets, "scaled_category", "logistic", it, 1.0, 0.0))
+             for it in [1, 5, 10, 50]]
+            + [("logistic_sgd", "step", st, lambda st=st: _sgd_scored(sets, "scaled_category", "logistic", 10, st, 0.0))
+               for st in [0.001, 0.01, 0.1, 1.0, 10.0]]
+            + [("logistic_sgd", "l2", rg, lambda rg=rg: _sgd_scored(sets, "scaled_category", "logistic", 10, 1.0, rg))
+               for rg in [0.001, 0.01, 0.1, 1.0, 10.0]]
+            + [("decision_tree", f"depth_{imp}", dp, lambda imp=imp, dp=dp: _tree_scored(sets, "raw", imp, dp, True))
+               for imp in ["entropy", "gini"] for dp in [1, 2, 3, 4, 5, 10, 20]]
+            + [("naive_bayes", "lambda", lam, lambda lam=lam: _nb_scored(sets, "category", lam))
+               for lam in [0.001, 0.01, 0.1, 1.0, 10.0]])
+    rows = run_concurrently(
+        lambda r: (r[0], r[1], float(r[2]), ev.binary_areas(r[3](), "score", "label")[0]), runs)
     sets.unpersist()
     return spark.createDataFrame(rows, "model string, parameter string, value double, area_under_roc double")
 
@@ -245,11 +243,11 @@ def logistic_search(spark: SparkSession, base_dir: str, out_dir: str | None = No
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.1, 0.01]).addGrid(lr.fitIntercept, [True, False])
             .addGrid(lr.elasticNetParam, [0.0, 0.25, 0.5, 0.75, 1.0]).build())
     acc = MulticlassClassificationEvaluator(labelCol="y", predictionCol="prediction", metricName="accuracy")
-    best, best_acc = None, -1.0
-    for pm in grid:
-        a = acc.evaluate(lr.copy(pm).fit(inner_fit).transform(inner_val))
-        if a > best_acc:
-            best, best_acc = pm, a
+    inner_fit.cache()
+    scores = run_concurrently(lambda pm: acc.evaluate(lr.copy(pm).fit(inner_fit).transform(inner_val)), grid)
+    best_i = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    best, best_acc = grid[best_i], scores[best_i]
+    inner_fit.unpersist()
     model = lr.copy(best).fit(train)
     p1 = probability_of_one("probability")
     scored = model.transform(data.where("NOT is_train")).select(
@@ -357,7 +355,7 @@ def page_model_cv(spark: SparkSession, base_dir: str) -> DataFrame:
         pipe = Pipeline(stages=[indexer, est])
         grid = [{**{k: v for k, v in pm.items()}} for pm in grid]
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=acc, numFolds=2,
-                            foldCol="fold", seed=1)
+                            foldCol="fold", seed=1, parallelism=4)
         model = cv.fit(train)
         metrics = list(model.avgMetrics)
         best_i = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
