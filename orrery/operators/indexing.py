@@ -84,17 +84,22 @@ def global_row_number(df: DataFrame, order: list, index_col: str = "i",
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list, k: int,
-                    rank_col: str = "rank", salts: int = 16) -> DataFrame:
+                    rank_col: str = "rank", salts: int = 64) -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order`` and number them 1..k.
 
-    ``order`` must order rows totally within a group. A first pass keeps the top
-    ``k`` of each (group, salt) slice, so a group holding a large share of all rows
-    is cut down in many tasks; the second pass ranks at most ``k * salts`` rows per
-    group.
+    ``order`` must order rows totally within a group. For ``k`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark adds a partial
+    per-partition limit before the shuffle, so every input partition sends at most
+    ``k`` rows per group and a group holding a large share of all rows never reaches
+    one task in full. Beyond that threshold a salted first pass does the same cut
+    explicitly across ``salts`` slices.
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    if k <= threshold:
+        return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
     salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % salts
     w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     first = (df.withColumn("_salt", salt).withColumn("_r1", F.row_number().over(w1))
              .where(F.col("_r1") <= k).drop("_r1", "_salt"))
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return first.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+    return first.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
