@@ -139,7 +139,7 @@ def _size(df, col):
 
 def _sgd_scored(df, col, loss, steps, step_size, reg):
     fit = gradient_descent(df, col, "label", _size(df, col), loss=loss, steps=steps,
-                           step_size=step_size, reg=reg)
+                           step_size=step_size, reg=reg, tol=None)
     if loss == "logistic":
         score = logistic_probability(col, fit.weights)
         pred = (score > 0.5).cast("double")
@@ -214,7 +214,7 @@ def page_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = _size(sets, "scaled_category")
     rows = []
     for reg in [0.0, 0.001, 0.0025, 0.005, 0.01]:
-        fit = gradient_descent(train, "scaled_category", "label", dim, steps=10, step_size=1.0, reg=reg)
+        fit = gradient_descent(train, "scaled_category", "label", dim, steps=10, step_size=1.0, reg=reg, tol=None)
         scored = sets.select("is_train", "label", logistic_probability("scaled_category", fit.weights).alias("score"))
         for name, cond in [("train", F.col("is_train")), ("test", ~F.col("is_train"))]:
             rows.append((reg, name, ev.binary_areas(scored.where(cond), "score", "label")[0]))
@@ -257,8 +257,8 @@ def logistic_search(spark: SparkSession, base_dir: str, out_dir: str | None = No
               "test_accuracy": ev.accuracy(scored, "prediction", "label")}
     log.info("logistic search chose %s; test accuracy %s", setting, report["test_accuracy"])
     if out_dir:
-        write_csv(scored.select("prediction", "label"), f"{out_dir}/predictions_csv")
-        write_text_lines(scored, "prediction", f"{out_dir}/predictions_text")
+        write_csv(scored.select("prediction", "label"), f"{out_dir}/predictions_csv", mode="errorifexists")
+        write_text_lines(scored, "prediction", f"{out_dir}/predictions_text", mode="errorifexists")
     data.unpersist()
     return scored, report
 
@@ -309,7 +309,7 @@ def page_linear_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hinge-loss linear classifier, 20 steps of size 100, L2 0.001; training accuracy and ROC area."""
     lab = load_labelled(spark, base_dir).cache()
     fit = gradient_descent(lab, "features", "label", N_FEATURES, loss="hinge", steps=20,
-                           step_size=100.0, reg=0.001)
+                           step_size=100.0, reg=0.001, tol=None)
     scored = lab.select("label", margin_expr("features", fit.weights).alias("score"))
     scored = scored.withColumn("prediction", (F.col("score") > 0).cast("double"))
     rep = ev.binary_report(scored, "score", "prediction", "label")
@@ -379,10 +379,15 @@ def run_page_model(spark: SparkSession, base_dir: str, family: str, out_dir: str
     """Entry point of the delimited-file-to-classifier job; ``family`` names the model.
 
     'logistic' runs the grid-searched logistic regression (predictions of the
-    holdout), 'tree' the depth-five tree holdout report, 'naive_bayes' scores the
-    unlabelled pages.
+    holdout, also saved as CSV and text under ``out_dir``, by default a fresh folder
+    under the checkpoint root), 'tree' the depth-five tree holdout report,
+    'naive_bayes' scores the unlabelled pages.
     """
     if family == "logistic":
+        if out_dir is None:
+            import uuid
+            from orrery.session import checkpoint_root
+            out_dir = f"{checkpoint_root(spark).rstrip('/')}/page_predictions-{uuid.uuid4().hex}"
         scored, report = logistic_search(spark, base_dir, out_dir)
         return scored
     if family == "tree":

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -30,16 +31,18 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.table(name)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV with a header; one file only on request (it funnels through one task)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).csv(path)
 
 
-def write_text_lines(df: DataFrame, value, path: str) -> None:
+def write_text_lines(df: DataFrame, value, path: str, mode: str = "errorifexists") -> None:
     """Write one value per line; arrays are joined with commas."""
     col = F.col(value) if isinstance(value, str) else value
-    df.select(col.cast("string").alias("value")).write.mode("overwrite").text(path)
+    if isinstance(df.select(col).schema[0].dataType, T.ArrayType):
+        col = F.array_join(col.cast("array<string>"), ",")
+    df.select(col.cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
