@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bike jobs in :mod:`orrery.plans.bikes`."""
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the bike jobs in :mod:`orrery.plans.bikes`."""
 
 from orrery.sources.bikes import BIKE_FEATURES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flower jobs in :mod:`orrery.plans.flowers`."""
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the flower jobs in :mod:`orrery.plans.flowers`."""
 
 CLEAN_FLOWERS = r"""
 SELECT specimen_id, sepal_length, sepal_width, petal_length, petal_width,

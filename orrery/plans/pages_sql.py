@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the page jobs in :mod:`orrery.plans.pages`."""
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the page jobs in :mod:`orrery.plans.pages`."""
 
 from orrery.sources.pages import PAGE_FEATURES
 

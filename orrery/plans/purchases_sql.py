@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the purchase-history jobs in :mod:`orrery.plans.purchases`."""
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the purchase-history jobs in :mod:`orrery.plans.purchases`."""
 
 PURCHASES = """
 SELECT o.o_custkey AS custkey, l.l_partkey AS partkey

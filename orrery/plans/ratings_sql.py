@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating jobs whose result SQL can state.
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the rating jobs whose result SQL can state.
 
 Each constant reads the raw tables as views named after them and returns the same
 rows as the job of the same name in :mod:`orrery.plans.ratings`.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the LIBSVM jobs in :mod:`orrery.plans.svm`."""
+"""Equivalent SQL (DuckDB dialect), used by the tests, for the LIBSVM jobs in :mod:`orrery.plans.svm`."""
 
 _PARSED = r"""
 WITH t AS (
