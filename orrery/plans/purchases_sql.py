@@ -16,7 +16,8 @@ GROUP BY 1, 2
 
 CUSTOMER_MATRIX_ROWS = f"""
 WITH p AS ({PURCHASES}),
-idx AS (SELECT custkey, row_number() OVER (ORDER BY custkey) - 1 AS idx FROM (SELECT DISTINCT custkey FROM p)),
+idx AS (SELECT custkey, row_number() OVER (ORDER BY custkey) - 1 AS idx
+        FROM (SELECT DISTINCT custkey FROM p WHERE custkey IS NOT NULL)),
 e AS ({COPURCHASE_EDGES}),
 r AS (SELECT e.cust_a, list(ib.idx ORDER BY ib.idx) AS cols, list(e.weight ORDER BY ib.idx) AS weights
       FROM e JOIN idx ib ON e.cust_b = ib.custkey GROUP BY e.cust_a)
