@@ -23,7 +23,7 @@ def test_page_jobs_match_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:3], ids=[c[0] for c in CASES[:3]])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_page_jobs_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
@@ -101,3 +101,13 @@ def test_model_jobs_run_and_bound(spark, sf01, job):
     for c in pdf.columns:
         if c in ("accuracy", "area_under_roc", "area_under_pr", "probability"):
             assert ((pdf[c] >= 0) & (pdf[c] <= 1)).all(), c
+
+
+def test_entry_point_dispatch(spark, sf001):
+    from orrery.plans.bikes import run_regression
+    assert P.run_page_model(spark, sf001, "naive_bayes").count() >= 0
+    with pytest.raises(ValueError):
+        P.run_page_model(spark, sf001, "perceptron")
+    assert run_regression(spark, sf001, "glm").count() == 13
+    with pytest.raises(ValueError):
+        run_regression(spark, sf001, "isotonic")
