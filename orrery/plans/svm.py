@@ -65,7 +65,8 @@ def svm_kmeans_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     _, scored = kmeans_fit(spark, base_dir, k)
     means = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), Summarizer.mean(F.col("fv")).alias("m"))
     rows = {int(r["cluster"]): (int(r["size"]), r["m"].toArray().tolist()) for r in means.collect()}
-    centres = [rows.get(i, (0, [0.0] * 1))[1] for i in range(max(rows) + 1)]
+    width = len(next(iter(rows.values()))[1])
+    centres = [rows.get(i, (0, [0.0] * width))[1] for i in range(max(rows) + 1)]
     d2 = _distance_to(centres) ** 2
     wssse = scored.groupBy("cluster").agg(F.sum(d2).alias("wssse"))
     table = spark.createDataFrame([(c, n, m) for c, (n, m) in rows.items()], "cluster int, size long, centre array<double>")
