@@ -223,9 +223,12 @@ def item_cooccurrence_gram(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The self-join on user emits one product per co-rated pair of a user; the
     aggregation combines them map-side, and adaptive execution splits users whose
-    join partition is skewed.
+    join partition is skewed. The current-rating table feeds both sides, so it is
+    checkpointed once: the event aggregation is not repeated, and a lost executor
+    during the pair join recomputes from the checkpoint instead of the raw events.
     """
-    cur = current_matrix(spark, base_dir)
+    from orrery.session import reliable_checkpoint
+    cur = reliable_checkpoint(current_matrix(spark, base_dir))
     a = cur.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("ra"))
     b = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rb"))
     return (a.join(b, "user_id").groupBy("item_a", "item_b")
