@@ -6,9 +6,12 @@ import numpy as np
 
 _ENCODERS: dict[int, "ChunkEncoder"] = {}
 
+#: A sign that always is a token of its own; it marks where one chunk ends when many are encoded as one text.
+MARK = "0"
+
 
 class ChunkEncoder:
-    """Encodes texts with a tokenizer that drops white space, so chunks between blanks encode independently.
+    """Encodes texts with a tokenizer that drops white space and case, so chunks between blanks encode on their own.
 
     A corpus repeats most of its words; each distinct chunk is encoded once and remembered. The memory is emptied
     at ``max_cached`` chunks, which costs time but never changes ids.
@@ -19,6 +22,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.max_cached = max_cached
         self.cache: dict[bytes, bytes] = {}
 
@@ -31,16 +35,33 @@ class ChunkEncoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
+    def _learn(self, chunks: set[bytes]) -> None:
+        """Encode chunks that were never seen, a thousand at a time; those that hold the mark go one by one."""
+        words = [w.decode("utf-8") for w in chunks]
+        plain = [w for w in words if MARK not in w]
+        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in words if MARK in w]
+        encoded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
+        size = np.dtype(self.dtype).itemsize
+        for group, encoding in zip(groups, encoded):
+            ids = np.array(encoding.ids, self.dtype)
+            ends = np.flatnonzero(ids == self.mark).tolist() if len(group) > 1 else []
+            data = ids.tobytes()
+            for word, start, end in zip(group, [0, *[e + 1 for e in ends]], [*ends, len(ids)]):
+                self.cache[word.encode("utf-8")] = data[start * size:end * size]
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text, without special tokens; a null text has none."""
         if len(self.cache) > self.max_cached:
             self.cache.clear()
-        chunks = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        parts = [list(map(self.cache.get, c)) for c in chunks]
-        unseen = {w for c, p in zip(chunks, parts) if None in p for w, ids in zip(c, p) if ids is None}
-        if unseen:
-            words = list(unseen)
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-            self.cache.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, encoded))
-            parts = [list(map(self.cache.get, c)) if None in p else p for c, p in zip(chunks, parts)]
+        parts, gaps = [], []
+        for text in texts:
+            chunks = (text or "").encode("utf-8", "replace").lower().split()
+            part = list(map(self.cache.get, chunks))
+            if None in part:
+                gaps.append((part, [(i, chunks[i]) for i, ids in enumerate(part) if ids is None]))
+            parts.append(part)
+        self._learn({chunk for _, missing in gaps for _, chunk in missing})
+        for part, missing in gaps:
+            for i, chunk in missing:
+                part[i] = self.cache[chunk]
         return [np.frombuffer(b"".join(p), self.dtype) for p in parts]

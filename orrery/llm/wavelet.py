@@ -39,20 +39,20 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, rest = [], ids
         for digit in reversed(range(int(ids.max()).bit_length() if len(ids) else 0)):
-            bits = ((rest >> digit) & 1).astype(np.uint8)
+            bits = ((rest >> digit) & 1).astype(bool)
             planes.append(np.packbits(bits))
-            rest = np.concatenate([rest.take(np.flatnonzero(bits == 0)), rest.take(np.flatnonzero(bits))])
+            rest = np.concatenate([rest.take(np.flatnonzero(~bits)), rest.take(np.flatnonzero(bits))])
         return cls(len(ids), planes)
 
     def _bits(self, level: int) -> np.ndarray:
-        return np.unpackbits(self.planes[level], count=self.length)
+        return np.unpackbits(self.planes[level], count=self.length).view(bool)
 
     def to_array(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane up."""
         values = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             bits = self._bits(level)
-            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits)
+            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
             above = np.empty_like(values)
             above[zeros] = values[:len(zeros)]
             above[ones] = values[len(zeros):] | values.dtype.type(1 << (len(self.planes) - 1 - level))
@@ -145,7 +145,7 @@ def read_shard(file: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_id", text_col: str = "text",
-                      end_id: int = 1, shard_tokens: int = 1 << 21) -> None:
+                      end_id: int = 1, shard_tokens: int = 1 << 20) -> None:
     """Encode every text, append ``end_id`` and write shards in ascending id order to the table at ``path``.
 
     ``tokenizer`` is the tokenizer's JSON definition. A null or empty text holds only its end token. A shard closes
