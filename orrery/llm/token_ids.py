@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _ENCODERS: dict[int, "ChunkEncoder"] = {}
 
@@ -13,18 +17,20 @@ MARK = "0"
 class ChunkEncoder:
     """Encodes texts with a tokenizer that drops white space and case, so chunks between blanks encode on their own.
 
-    A corpus repeats most of its words; each distinct chunk is encoded once and remembered. The memory is emptied
+    A corpus repeats most of its words: a batch is reduced to its distinct chunks, and those are encoded once and
+    remembered. The memory is emptied
     at ``max_cached`` chunks, which costs time but never changes ids.
     """
 
     def __init__(self, definition: str, max_cached: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.max_cached = max_cached
-        self.cache: dict[bytes, bytes] = {}
+        self.cache: dict[str, bytes] = {"": b""}
 
     @classmethod
     def shared(cls, definition: str) -> ChunkEncoder:
@@ -35,11 +41,10 @@ class ChunkEncoder:
             _ENCODERS[key] = cls(definition)
         return _ENCODERS[key]
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         """Encode chunks that were never seen, a thousand at a time; those that hold the mark go one by one."""
-        words = [w.decode("utf-8") for w in chunks]
-        plain = [w for w in words if MARK not in w]
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in words if MARK in w]
+        plain = [w for w in chunks if MARK not in w]
+        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)] + [[w] for w in chunks if MARK in w]
         encoded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
         size = np.dtype(self.dtype).itemsize
         for group, encoding in zip(groups, encoded):
@@ -47,21 +52,20 @@ class ChunkEncoder:
             ends = np.flatnonzero(ids == self.mark).tolist() if len(group) > 1 else []
             data = ids.tobytes()
             for word, start, end in zip(group, [0, *[e + 1 for e in ends]], [*ends, len(ids)]):
-                self.cache[word.encode("utf-8")] = data[start * size:end * size]
+                self.cache[word] = data[start * size:end * size]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each whole text, without special tokens; a null text has none."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some whole texts, end to end, and the number of each; no special tokens, none for a null."""
+        chunks = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        coded = chunks.flatten().dictionary_encode()
+        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.cache) > self.max_cached:
-            self.cache.clear()
-        parts, gaps = [], []
-        for text in texts:
-            chunks = (text or "").encode("utf-8", "replace").lower().split()
-            part = list(map(self.cache.get, chunks))
-            if None in part:
-                gaps.append((part, [(i, chunks[i]) for i, ids in enumerate(part) if ids is None]))
-            parts.append(part)
-        self._learn({chunk for _, missing in gaps for _, chunk in missing})
-        for part, missing in gaps:
-            for i, chunk in missing:
-                part[i] = self.cache[chunk]
-        return [np.frombuffer(b"".join(p), self.dtype) for p in parts]
+            self.cache = {"": b""}
+        self._learn([w for w in distinct if w not in self.cache])
+        own = [self.cache[w] for w in distinct]
+        sizes = np.array([len(ids) for ids in own], np.int64) // np.dtype(self.dtype).itemsize
+        starts, counts = np.cumsum(sizes) - sizes, sizes[which]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(starts[which] - before[:-1], counts) + np.arange(before[-1])
+        lists = np.asarray(chunks.offsets) - chunks.offsets[0].as_py()
+        return np.frombuffer(b"".join(own), self.dtype)[places], np.diff(before[lists])

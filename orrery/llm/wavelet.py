@@ -166,13 +166,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_col: str =
                 row, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["part", "start", "n_tokens", "file"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
-                for doc_id, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
+            for at in range(0, batch.num_rows, 2048):
+                piece = batch.slice(at, 2048)
+                ids, counts = encoder.encode(piece.column(1))
+                for doc_id, count, stop in zip(piece.column(0).to_pylist(), counts.tolist(), np.cumsum(counts).tolist()):
                     doc_ids.append(doc_id)
-                    lengths.append(len(ids) + 1)
-                    parts += [ids, end]
-                    held += lengths[-1]
+                    lengths.append(count + 1)
+                    parts += [ids[stop - count:stop], end]
+                    held += count + 1
                     if held >= shard_tokens:
                         yield close()
                         start, held = start + held, 0
