@@ -14,10 +14,9 @@ from orrery.llm.text import read, remainder
 from orrery.session import checkpoint_root
 
 
-def _labelled(spark: SparkSession, sf_dir: str, modulus: int, held_out: int) -> DataFrame:
-    """Texts with their labels, those of the held-out share left out."""
-    labels = read(spark, sf_dir, "labels").where(remainder("doc_id", modulus) != held_out)
-    return read(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, sf_dir: str, modulus: int, held_out: int) -> DataFrame:
+    """Labels without those of the held-out share."""
+    return read(spark, sf_dir, "labels").where(remainder("doc_id", modulus) != held_out)
 
 
 def _tokenizer_file(name: str, folder: str | None) -> bytes:
@@ -33,7 +32,7 @@ def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learned from preferences between labelled ones; a third is held out."""
     docs = read(spark, sf_dir, "documents")
-    ranked = ranking.rank_quality(docs, _labelled(spark, sf_dir, 3, 1))
+    ranked = ranking.rank_quality(docs, _labels(spark, sf_dir, 3, 1))
     return ranked.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -41,7 +40,7 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxic passages and the chance of a toxic label for every document; a quarter is held out."""
     docs = read(spark, sf_dir, "documents")
-    judged = toxicity.find_toxic_passages(docs, _labelled(spark, sf_dir, 4, 2))
+    judged = toxicity.find_toxic_passages(docs, _labels(spark, sf_dir, 4, 2))
     return judged.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.text import bounded_sample
+from orrery.llm.text import bounded_sample, labelled_texts
 from orrery.session import reliable_checkpoint
 
 
@@ -52,19 +52,19 @@ def fit_bradley_terry(features: np.ndarray, better: np.ndarray, pairs: int = 20_
     return weights
 
 
-def rank_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "quality", max_labelled: int = 8_000) -> DataFrame:
     """One row per document: id, ``raw`` Bradley-Terry score, ``score`` in (0, 1) and ``accepted``.
 
-    ``labelled`` holds texts with a 0/1 ``label_col``; the fit uses at most ``max_labelled`` of them. ``score`` is
+    ``labels`` marks documents 0 or 1 in ``label_col``; the fit uses at most ``max_labelled`` of them. ``score`` is
     the modelled chance that the document beats the one at the threshold, which is the quantile of all scores at
     the share of 0 labels. Null and empty texts are scored like any other; null labels are ignored. Without
     labels of both kinds every score is 0.5.
     """
-    sample = bounded_sample(labelled.where(F.col(label_col).isNotNull()), id_col, max_labelled)
-    sample = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).toPandas()
-    x = np.stack([text_features(t) for t in sample["text"]]) if len(sample) else np.zeros((0, 0))
-    better = sample["label"].to_numpy(dtype=float) > 0
+    chosen = bounded_sample(labels.where(F.col(label_col).isNotNull()), id_col, max_labelled)
+    sample = labelled_texts(docs, chosen, id_col, text_col, label_col)
+    x = np.stack([text_features(t) for t, _ in sample]) if sample else np.zeros((0, 0))
+    better = np.array([label > 0 for _, label in sample], bool)
     centre, spread = (x.mean(0), x.std(0) + 1e-3) if len(x) else (0.0, 1.0)
     weights = fit_bradley_terry((x - centre) / spread, better)
 

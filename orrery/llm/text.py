@@ -20,5 +20,15 @@ def bounded_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(id_col), id_col).limit(rows)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> list[tuple]:
+    """(text, label) of the documents that a bounded sample of labels names.
+
+    The sample travels to the documents, so no text is shuffled for the sake of those that were not drawn.
+    """
+    chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
+    found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
+    return [tuple(r) for r in found.orderBy(F.xxhash64("_id"), "_id").select("_text", "_label").collect()]
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")

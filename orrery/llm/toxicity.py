@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.text import bounded_sample
+from orrery.llm.text import bounded_sample, labelled_texts
 
 #: Everything but letters separates tokens in ASCII; other bytes belong to letters.
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -122,17 +122,16 @@ class PassageModel:
         return float(chance), [{"start": a, "end": b, "score": s} for (a, b, s), r in zip(found, rare) if r > 3.0]
 
 
-def find_toxic_passages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def find_toxic_passages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         label_col: str = "toxic", max_per_label: int = 4_000) -> DataFrame:
     """One row per document: id, ``score`` (chance of a toxic label) and ``passages`` as token ranges with scores.
 
-    Learns from at most ``max_per_label`` labelled texts of each kind; null labels are ignored. A null or empty text
+    ``labels`` marks documents 0 or 1; at most ``max_per_label`` of each are learned from and nulls are ignored. A null or empty text
     has no passage and gets the lowest score. With labels of one kind only, all scores are near 0.
     """
-    label = F.col(label_col)
-    sides = [bounded_sample(labelled.where(label == v), id_col, max_per_label)
-             .select(F.col(text_col).alias("text")).toPandas()["text"].tolist() for v in (0, 1)]
-    model = PassageModel(sides[0] + sides[1], np.repeat([0, 1], [len(s) for s in sides]))
+    chosen = [bounded_sample(labels.where(F.col(label_col) == v), id_col, max_per_label) for v in (0, 1)]
+    sample = labelled_texts(docs, chosen[0].union(chosen[1]), id_col, text_col, label_col)
+    model = PassageModel([t for t, _ in sample], np.array([label for _, label in sample], int))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, passages array<struct<start:int,end:int,score:double>>")
