@@ -172,7 +172,7 @@ def _slice_log_chances(part: Slice, totals: Totals, sweeps: int, seed: int) -> n
 
 
 def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 3,
-                docs_per_slice: int = 4_000, block_chars: int = 1 << 24) -> DataFrame:
+                docs_per_slice: int = 4_000, block_chars: int = 10_000_000) -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Tokens are lower-cased (A-Z) words and one end per text; null and empty texts are just an end. Counts come from
