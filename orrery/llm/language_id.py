@@ -60,6 +60,8 @@ class LanguageModel:
                     slots, used, starts, buffer = self._grams(data)
                     count[:, k] += np.bincount(slots[used], minlength=len(count))
                     scripts[:, k] += np.bincount(np.maximum.reduceat(_SCRIPTS[buffer], starts), minlength=16)
+        if not self.languages:
+            return
         rate = (count + smoothing) / (count.sum(0) + smoothing * len(count))
         self.table = (np.log(rate) - np.log(rate).mean(1, keepdims=True)).astype(np.float32)
         self.candidates = scripts >= np.maximum(0.005 * scripts.sum(0), 1)
@@ -78,7 +80,7 @@ class LanguageModel:
         starts = np.flatnonzero(inner & (buffer[:-3] == 32))
         return slots, used, starts, buffer
 
-    def word_scores(self, data: bytes, piece: int = 1 << 21) -> np.ndarray:
+    def word_scores(self, data: bytes, piece: int = 1 << 19) -> np.ndarray:
         """Score of each word in each language; languages that do not use the word's script are out of reach."""
         rows, at = [], 0
         while at < len(data):
@@ -118,7 +120,11 @@ class LanguageModel:
 
 def _describe(model: LanguageModel, texts: list[str | None]) -> list[pa.Array]:
     """Main language, its share of the words, and spans of word positions, for some texts."""
-    data = [letters_only(t) for t in texts]
+    data = [letters_only(t) if model.languages else b"" for t in texts]
+    if not any(map(bytes.strip, data)):
+        spans = pa.array([[]] * len(texts), pa.list_(pa.struct(
+            [("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))
+        return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts))), spans]
     scores = model.word_scores(b" ".join(data))
     lengths = np.array([len(d.split()) for d in data], np.int64)
     labels = model.label(scores, lengths)
@@ -162,9 +168,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
             while start < len(texts):
                 done = sizes[start - 1] if start else 0
                 end = max(start + 1, int(np.searchsorted(sizes, done + batch_bytes, side="right")))
-                part = texts[start:end] if model.value.languages else [None] * (end - start)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start),
-                                                  *_describe(model.value, part)], names)
+                                                  *_describe(model.value, texts[start:end])], names)
                 start = end
 
     kind = dict(docs.dtypes)[id_col]
