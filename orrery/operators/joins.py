@@ -1,23 +1,8 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Collecting results that must stay small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when it has at most ``max_rows`` rows.
-
-    Beyond the bound the plan falls back to a shuffle join, where adaptive
-    execution can still split skewed partitions.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

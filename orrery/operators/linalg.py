@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orrery.operators.joins import join_bounded
 
 
 def sign_fix(vectors: np.ndarray) -> np.ndarray:
@@ -107,7 +106,7 @@ def truncated_svd_entries(entries: DataFrame, row: str, col: str, value: str, k:
     spark = entries.sparkSession
     ri = dense_index(entries, row, "_i")
     ci = dense_index(entries, col, "_j").cache()
-    ent = (join_bounded(join_bounded(entries, ri, row), ci, col)
+    ent = (entries.join(ri, row).join(ci, col)
            .select(F.col("_i").cast("long").alias("i"), F.col("_j").cast("long").alias("j"),
                    F.col(value).cast("double").alias("value")))
     matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", ent, 0, 0))

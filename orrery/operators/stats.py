@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import ChiSquareTest, Correlation, KolmogorovSmirnovTest
+from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +26,10 @@ def array_summary(df: DataFrame, col: str) -> DataFrame:
             .withColumn("position", F.col("position").cast("int")))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str], method: str = "pearson") -> DataFrame:
-    """All ordered pairs ``(col_a, col_b, corr)``; null where a column is constant."""
+def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson correlation of all ordered pairs ``(col_a, col_b, corr)``; null where a column is constant."""
     vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("v"))
-    m = Correlation.corr(vec, "v", method).first()[0].toArray()
+    m = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
     spread = df.agg(*[(F.max(c) > F.min(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     rows = []
     for i, a in enumerate(cols):
@@ -60,10 +60,53 @@ def chi2_goodness_of_fit(counts: list[int]) -> tuple[float, int, float]:
 
 
 def chi2_independence(df: DataFrame, feature_cols: list[str], label: str) -> DataFrame:
-    """Per feature: Pearson chi-square of its distinct values against the label."""
-    vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])).alias("f"),
-                    F.col(label).cast("double").alias("y"))
-    return ChiSquareTest.test(vec, "f", "y", flatten=True)
+    """Per feature: Pearson chi-square of its distinct values against the label.
+
+    The contingency table is aggregated in Spark, so a feature may have any number of distinct values. Returns
+    ``feature, statistic, dof, p_value``; a feature or label with one value has statistic 0 and p-value 1.
+    """
+    rows = []
+    for name in feature_cols:
+        cells = df.groupBy(F.col(name).alias("v"), F.col(label).alias("y")).agg(F.count("*").alias("o"))
+        by_value = cells.groupBy("v").agg(F.sum("o").alias("nv"))
+        by_label = cells.groupBy("y").agg(F.sum("o").alias("ny"))
+        n, values = by_value.agg(F.sum("nv"), F.count("*")).first()
+        share = cells.join(by_value, cells["v"].eqNullSafe(by_value["v"])).join(
+            by_label, cells["y"].eqNullSafe(by_label["y"])).agg(
+            F.sum(F.col("o") * F.col("o") / F.col("nv") / F.col("ny"))).first()[0]
+        dof = max((values - 1) * (by_label.count() - 1), 0)
+        statistic = max(float(n * (share - 1)), 0.0) if dof else 0.0
+        rows.append((name, statistic, dof, chi2_p_value(df.sparkSession, statistic, dof)))
+    return df.sparkSession.createDataFrame(rows, "feature string, statistic double, dof int, p_value double")
+
+
+def chi2_p_value(spark, statistic: float, dof: int) -> float:
+    """Upper tail of the chi-square law, from the statistics library that Spark itself uses."""
+    if not dof:
+        return 1.0
+    law = spark.sparkContext._jvm.org.apache.commons.math3.distribution.ChiSquaredDistribution(float(dof))
+    return 1.0 - law.cumulativeProbability(float(statistic))
+
+
+def spearman(df: DataFrame, a: str, b: str) -> float | None:
+    """Rank correlation of two columns, ties at their average rank; null where a column is constant.
+
+    Works on counts: ranks are computed per distinct value and the correlation over distinct pairs, so no task
+    holds all rows of a frequent value.
+    """
+    pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(F.count("*").alias("c"))
+
+    def ranks(col: str, name: str) -> DataFrame:
+        counts = running_counts(pairs.groupBy(col).agg(F.sum("c").alias("n")), col, "n")
+        return counts.select(col, (F.col("_before") + (F.col("n") + 1) / 2).alias(name))
+
+    ranked = pairs.join(ranks(a, "ra"), a).join(ranks(b, "rb"), b)
+    m = ranked.agg(F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("ra")) / F.sum("c")).alias("mean")).first()
+    if not m["n"]:
+        return None
+    x, y, c = F.col("ra") - m["mean"], F.col("rb") - m["mean"], F.col("c")
+    s = ranked.agg(F.sum(c * x * y).alias("xy"), F.sum(c * x * x).alias("xx"), F.sum(c * y * y).alias("yy")).first()
+    return s["xy"] / math.sqrt(s["xx"] * s["yy"]) if s["xx"] > 0 and s["yy"] > 0 else None
 
 
 def ks_normal(df: DataFrame, col: str) -> tuple[float, float]:

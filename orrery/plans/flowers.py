@@ -45,11 +45,9 @@ def flower_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson and Spearman (average ranks for ties) correlation of sepal length and width."""
     df = load_flowers(spark, base_dir).dropna(subset=["sepal_length", "sepal_width"])
     n = df.count()
-    out = []
-    for method in ["pearson", "spearman"]:
-        m = st.correlation_matrix(df, ["sepal_length", "sepal_width"], method)
-        corr = m.where("col_a = 'sepal_length' AND col_b = 'sepal_width'").first()["corr"]
-        out.append((method, n, corr))
+    m = st.correlation_matrix(df, ["sepal_length", "sepal_width"])
+    pearson = m.where("col_a = 'sepal_length' AND col_b = 'sepal_width'").first()["corr"]
+    out = [("pearson", n, pearson), ("spearman", n, st.spearman(df, "sepal_length", "sepal_width"))]
     return spark.createDataFrame(out, "method string, n long, corr double")
 
 
@@ -70,10 +68,7 @@ def species_goodness_of_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def flower_feature_chi2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chi-square independence of each measure's distinct values against the species label."""
     df = fsrc.complete(load_flowers(spark, base_dir), with_species=True)
-    res = st.chi2_independence(df, MEASURES, "label")
-    names = F.array(*[F.lit(m) for m in MEASURES])
-    return res.select(F.get(names, F.col("featureIndex")).alias("measure"), F.col("statistic").cast("double"),
-                      F.col("degreesOfFreedom").cast("int").alias("dof"), F.col("pValue").alias("p_value"))
+    return st.chi2_independence(df, MEASURES, "label").withColumnRenamed("feature", "measure")
 
 
 def flower_ks_normal(spark: SparkSession, base_dir: str) -> DataFrame:

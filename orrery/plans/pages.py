@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from orrery.functions import unit_hash
 from orrery.operators import evaluation as ev
 from orrery.operators import features as fe
 from orrery.operators.tuning import run_concurrently
-from orrery.operators.models import gradient_descent, logistic_probability, margin_expr, probability_of_one
+from orrery.operators.models import gradient_descent, margin_expr, probability_of_one
 from orrery.sources import pages as psrc
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table, write_csv, write_text_lines
@@ -140,21 +140,18 @@ def _size(df, col):
 def _sgd_scored(df, col, loss, steps, step_size, reg):
     fit = gradient_descent(df, col, "label", _size(df, col), loss=loss, steps=steps,
                            step_size=step_size, reg=reg, tol=None)
-    if loss == "logistic":
-        score = logistic_probability(col, fit.weights)
-        pred = (score > 0.5).cast("double")
-    else:
-        score = margin_expr(col, fit.weights)
-        pred = (score > 0).cast("double")
-    return df.select("label", score.alias("score"), pred.alias("prediction"))
+    # The margin orders pages as the probability does, without its saturation at 0 and 1.
+    score = margin_expr(col, fit.weights)
+    return df.select("label", score.alias("score"), (score > 0).cast("double").alias("prediction"))
 
 
 def _nb_scored(df, col, smoothing=1.0):
     data = df.select(F.col("label").cast("double").alias("label"), array_to_vector(col).alias("fv"))
     model = NaiveBayes(featuresCol="fv", labelCol="label", smoothing=smoothing, modelType="multinomial").fit(data)
     out = model.transform(data)
-    p1 = probability_of_one("probability")
-    return out.select("label", p1.alias("score"), (p1 > 0.5).cast("double").alias("prediction"))
+    raw = vector_to_array("rawPrediction")
+    odds = raw[1] - raw[0]
+    return out.select("label", odds.alias("score"), (odds > 0).cast("double").alias("prediction"))
 
 
 def _tree_scored(df, col, impurity, depth, score_by_prediction=False):
@@ -215,7 +212,7 @@ def page_validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     for reg in [0.0, 0.001, 0.0025, 0.005, 0.01]:
         fit = gradient_descent(train, "scaled_category", "label", dim, steps=10, step_size=1.0, reg=reg, tol=None)
-        scored = sets.select("is_train", "label", logistic_probability("scaled_category", fit.weights).alias("score"))
+        scored = sets.select("is_train", "label", margin_expr("scaled_category", fit.weights).alias("score"))
         for name, cond in [("train", F.col("is_train")), ("test", ~F.col("is_train"))]:
             rows.append((reg, name, ev.binary_areas(scored.where(cond), "score", "label")[0]))
     sets.unpersist()

@@ -41,7 +41,7 @@ FROM s WHERE similarity > 0 ORDER BY similarity DESC, custkey LIMIT 10
 NEIGHBOUR_PARTS = f"""
 WITH top AS ({SIMILAR_CUSTOMERS})
 SELECT DISTINCT CAST(1 AS BIGINT) AS "user", p.custkey, p.partkey, top.similarity
-FROM ({PURCHASES}) p JOIN top USING (custkey)
+FROM ({PURCHASES}) p JOIN top USING (custkey) WHERE p.partkey IS NOT NULL
 """
 
 PART_VECTORS = r"""

@@ -143,10 +143,9 @@ def holdout_per_user(valid: DataFrame, start: int, stop: int, max_test: int) ->
     cand = firsts.where(F.col("pos") >= start).drop("pos")
     if max_test > 0:
         cand = global_row_number(cand, event_order(), "_c").where(F.col("_c") < max_test).drop("_c")
-    cand = cand.withColumn("_test", F.lit(True))
     keys = rsrc.RATING_COLUMNS
-    tagged = valid.join(cand, [valid[c].eqNullSafe(cand[c]) for c in keys], "left").select(
-        *[valid[c] for c in keys], cand["_test"])
+    cand = cand.select(*[F.col(c).alias(f"_{c}") for c in keys], F.lit(True).alias("_test"))
+    tagged = valid.join(cand, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left")
     role = F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("base"))
     return tagged.select(role.alias("role"), *keys)
 

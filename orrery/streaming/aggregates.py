@@ -1,10 +1,9 @@
 """Streaming aggregations that keep revising their rows as late events arrive.
 
-Both jobs read a folder of parquet files as a stream (files in arrival order),
-de-duplicate exact repeats with state bounded by a watermark on the arrival time
-``loaded_at`` (repeats arrive together), and aggregate on keys that do not involve
-that watermark, so an event months late in its own time still updates its row.
-State lives in the checkpoint folder; a restart resumes from it.
+Both jobs read a folder of parquet files as a stream and drop exact repeats before
+they aggregate. There is no watermark: files may arrive in any order and no event is
+ever too late. What has been seen is kept by the RocksDB state store, on disk and in
+the checkpoint folder rather than in memory; a restart resumes from it.
 """
 
 from __future__ import annotations
@@ -19,30 +18,19 @@ from orrery.streaming.sinks import VersionedSink
 
 ITEM_DAY_KEYS = ["item_id", "day"]
 STATION_DAY_KEYS = ["station_id", "dteday"]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _arrival_watermark(df: DataFrame, delay: str) -> DataFrame:
-    """Watermark on the arrival time; watermarks need a zoned timestamp, so ``loaded_at`` is cast."""
-    return df.withColumn("_arrival", F.col("loaded_at").cast("timestamp")).withWatermark("_arrival", delay)
-
-
-def daily_item_counts(events: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def daily_item_counts(events: DataFrame) -> DataFrame:
     """Count and sum of valid ratings per item and day of rating (streaming or batch)."""
-    valid = events.where(is_valid_rating() & F.col("rated_at").isNotNull())
-    keys = RATING_COLUMNS
-    if events.isStreaming:
-        valid = _arrival_watermark(valid, dedup_delay)
-        keys = keys + ["_arrival"]
-    distinct = valid.dropDuplicates(keys)
+    distinct = events.where(is_valid_rating() & F.col("rated_at").isNotNull()).dropDuplicates(RATING_COLUMNS)
     return distinct.groupBy("item_id", F.to_date("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
 
 
-def station_daily_totals(hours: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def station_daily_totals(hours: DataFrame) -> DataFrame:
     """Hours with a count and the summed counts per station and day (streaming or batch)."""
-    src = _arrival_watermark(hours, dedup_delay) if hours.isStreaming else hours
-    keys = ["instant", "loaded_at"] + (["_arrival"] if hours.isStreaming else [])
-    distinct = src.dropDuplicates(keys)
+    distinct = hours.dropDuplicates(["instant", "loaded_at"])
     has = F.col("cnt").isNotNull()
     return distinct.groupBy("station_id", "dteday").agg(
         F.count("cnt").alias("n_hours"),
@@ -56,6 +44,7 @@ def _start(spark: SparkSession, table: str, source_dir: str, transform, checkpoi
     stream = (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("recursiveFileLookup", "true").parquet(source_dir))
     sink = VersionedSink(sink_dir)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return (transform(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
             .foreachBatch(sink.write_batch).trigger(availableNow=True).start())

@@ -1,11 +1,10 @@
 """Batch-by-batch merge of rating events into a table of current ratings per pair.
 
-The target is a sequence of snapshot folders plus a commit log. Merging a batch
-aggregates its distinct valid events per (user, item), full-outer-joins them with
-the latest snapshot on that key and writes a new snapshot; only then is the batch
-recorded as committed. A batch already in the log is skipped, so reruns, replays
-and restarts leave the table as it is. Exact repeats share ``loaded_at`` and hence
-a batch, so de-duplicating within a batch counts every distinct event once.
+The state folder holds every distinct event merged so far, the current-rating table in
+buckets of pairs, and a commit log. A batch adds only events that were never merged, so
+it does not matter how events are cut into batches, in which order they come or how
+often. Only buckets that the new events touch are written again, each merge to folders
+of its own, and the commit record comes last: a crash before it leaves no trace.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ KEYS = ["user_id", "item_id"]
 
 
 class CurrentRatings:
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 16):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.log = f"{self.root}/_commits"
+        self.buckets = buckets
 
     def commits(self) -> list:
         try:
@@ -33,54 +33,59 @@ class CurrentRatings:
         except AnalysisException:
             return []
 
-    def table(self) -> DataFrame | None:
-        """The latest committed snapshot, or None before the first merge."""
-        c = self.commits()
-        if not c:
-            return None
-        return self.spark.read.parquet(c[-1]["path"])
+    def table(self, only: set[int] | None = None) -> DataFrame | None:
+        """The current table or some of its buckets; None when nothing was merged there."""
+        latest = {b: r["table"] for r in self.commits() for b in r["buckets"] if only is None or b in only}
+        return self.spark.read.parquet(*[f"{path}/bucket={b}" for b, path in latest.items()]) if latest else None
+
+    def _unseen(self, events: DataFrame, done: list) -> DataFrame:
+        """Distinct valid events that no earlier merge has counted."""
+        valid = events.select(*RATING_COLUMNS).where(is_valid_rating())
+        if not done:
+            return valid.distinct()
+        first, last = events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        known = self.spark.read.parquet(*[r["events"] for r in done]).select(*RATING_COLUMNS)
+        return valid.subtract(known.where(F.col("loaded_at").between(first, last)))
 
     def merge(self, batch_id: str, events: DataFrame) -> bool:
-        """Merge one batch of raw events; returns False when the batch was already committed."""
-        done = self.commits()
-        if any(r["batch_id"] == batch_id for r in done):
+        """Merge one batch of raw events; returns False when it holds nothing new."""
+        done, run = self.commits(), uuid.uuid4().hex
+        bucket = F.pmod(F.xxhash64(*KEYS), F.lit(self.buckets)).cast("int")
+        self._unseen(events, done).write.parquet(f"{self.root}/events/{run}")
+        fresh = self.spark.read.parquet(f"{self.root}/events/{run}").withColumn("bucket", bucket)
+        touched = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
+        if not touched:
             return False
-        batch = (events.select(*RATING_COLUMNS).where(is_valid_rating()).distinct()
-                 .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"),
-                                     F.max(currency_key()).alias("cur")))
-        current = self.table()
-        if current is None:
-            merged = batch.select(*KEYS, F.col("cur").alias("cur"), F.col("n").alias("n_events"),
-                                  F.col("last").alias("last_loaded_at"))
-        else:
-            t = current.select(*KEYS, F.struct(F.col("rated_at").isNotNull().alias("has_rated_at"), "rated_at",
-                                               F.col("current_loaded_at").alias("loaded_at"), "rating").alias("tcur"),
-                               "n_events", "last_loaded_at")
-            j = t.join(batch, KEYS, "full")
-            merged = j.select(*KEYS, F.greatest("tcur", "cur").alias("cur"),
-                              (F.coalesce("n_events", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n_events"),
-                              F.greatest("last_loaded_at", "last").alias("last_loaded_at"))
-        out = merged.select(*KEYS, F.col("cur.rating").alias("rating"), F.col("cur.rated_at").alias("rated_at"),
-                            F.col("n_events").cast("long"), "last_loaded_at",
-                            F.col("cur.loaded_at").alias("current_loaded_at"))
-        path = f"{self.root}/snapshots/{len(done) + 1:08d}-{uuid.uuid4().hex}"
-        out.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(len(done) + 1, batch_id, path)], "seq long, batch_id string, path string") \
-            .write.mode("append").parquet(self.log)
+        parts = fresh.groupBy("bucket", *KEYS).agg(
+            F.max(currency_key()).alias("cur"), F.count("*").alias("n"), F.max("loaded_at").alias("last"))
+        current = self.table(set(touched))
+        if current is not None:
+            before = F.struct(F.col("rated_at").isNotNull().alias("has_rated_at"), "rated_at",
+                              F.col("current_loaded_at").alias("loaded_at"), "rating")
+            parts = parts.union(current.select(bucket, *KEYS, before, "n_events", "last_loaded_at"))
+            parts = parts.groupBy("bucket", *KEYS).agg(
+                F.max("cur").alias("cur"), F.sum("n").alias("n"), F.max("last").alias("last"))
+        out = parts.select("bucket", *KEYS, "cur.rating", "cur.rated_at", F.col("n").alias("n_events"),
+                           F.col("last").alias("last_loaded_at"), F.col("cur.loaded_at").alias("current_loaded_at"))
+        out.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/tables/{run}")
+        self.spark.createDataFrame(
+            [(len(done) + 1, batch_id, f"{self.root}/events/{run}", f"{self.root}/tables/{run}", touched)],
+            "seq long, batch_id string, events string, table string, buckets array<int>",
+        ).write.mode("append").parquet(self.log)
         return True
 
 
 def merge_in_batches(spark: SparkSession, events: DataFrame, state_dir: str, batch_format: str = "yyyy") -> DataFrame:
     """Merge ``events`` batch by batch (batches are ``loaded_at`` formatted by ``batch_format``).
 
-    Batches are merged in ascending order; committed ones are skipped, so calling
-    this again, or after a crash, resumes after the last committed batch.
+    Calling this again, after a crash or with more events, merges what is new. Batches are cut by ``loaded_at``
+    bounds, which reach the parquet scan.
     """
     target = CurrentRatings(spark, state_dir)
-    keyed = events.withColumn("_batch", F.date_format("loaded_at", batch_format))
-    batch_ids = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
-    for b in batch_ids:
-        target.merge(b, keyed.where(F.col("_batch") == b).drop("_batch"))
+    name = F.date_format("loaded_at", batch_format).alias("name")
+    bounds = events.groupBy(name).agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).orderBy("a")
+    for batch in bounds.collect():
+        target.merge(batch["name"], events.where(F.col("loaded_at").between(batch["a"], batch["b"])))
     return current_table(target)
 
 

@@ -74,3 +74,14 @@ def test_kfold_rmse_covers_every_event(spark, sf001):
     assert list(out["fold"]) == [1, 2, 3, 4, 5]
     assert out["n_test"].sum() == n and (out["n_train"] + out["n_test"] == n).all()
     assert (out["n_scored"] <= out["n_test"]).all()
+
+
+def test_ties_go_to_the_smallest_ids_however_many(spark):
+    from orrery.operators import factorization as fz
+    users = spark.createDataFrame([(u, [1.0, 0.5]) for u in range(200, 0, -1)], "user_id long, features array<double>")
+    items = spark.createDataFrame([(i, [0.3, float(i == 9)]) for i in range(40, 0, -1)], "item_id long, features array<double>")
+    fm = fz.FactorModel(users.repartition(7), items, None, None, None)
+    audience = fz.recommend_users(fm, 5, block_rows=15).where("item_id = 7").orderBy("rank").collect()
+    assert [r["user_id"] for r in audience] == [1, 2, 3, 4, 5]
+    chosen = fz.recommend_items(fm, 4, block_rows=15).where("user_id = 150").orderBy("rank").collect()
+    assert [r["item_id"] for r in chosen] == [9, 1, 2, 3]

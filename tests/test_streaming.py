@@ -72,3 +72,23 @@ def test_station_totals_batch_equals_definition(spark, sf001):
     from tests.oracle import assert_same_rows
     out = A.station_daily_totals(read_table(spark, sf001, "bike_hours"))
     assert_same_rows(out, sf001, bikes_sql.STATION_DAILY)
+
+
+def test_events_in_any_order_are_counted_once(spark):
+    root = tempfile.mkdtemp(prefix="orrery-stream-")
+    src, ckpt, sink = (os.path.join(root, p) for p in ("src", "ckpt", "sink"))
+    # Made-up events: the second file was loaded months before the first, the third repeats an event.
+    for n, rows in enumerate([[(1, 7, 5.0, _ts(1), _ts(200))], [(2, 7, 3.0, _ts(1), _ts(1))],
+                              [(2, 7, 3.0, _ts(1), _ts(1)), (3, 7, 1.0, _ts(1), _ts(90))]]):
+        _stage(spark, rows, src, n)
+        got = A.run_daily_item_counts(spark, src, ckpt, sink)
+    assert [tuple(r)[2:4] for r in got.collect()] == [(3, 9.0)]
+
+
+def test_upsert_takes_new_events_of_a_merged_period_and_other_batch_bounds(spark):
+    df = spark.createDataFrame(EVENTS, SCHEMAS["ratings"])
+    state = os.path.join(tempfile.mkdtemp(prefix="orrery-upsert-"), "a")
+    merge_in_batches(spark, df.where("user_id <> 2"), state, "yyyy")
+    grown = merge_in_batches(spark, df, state, "yyyy-MM")
+    whole = merge_in_batches(spark, df, state + "-whole", "yyyy-MM-dd")
+    assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect()))
