@@ -82,11 +82,14 @@ def _holdout_row(model, train, test):
                     "rmse", "mae", "r2")
 
 
+def lasso() -> LinearRegression:
+    return LinearRegression(featuresCol="fv", labelCol="label", regParam=0.1, elasticNetParam=1.0, maxIter=10)
+
+
 def bike_linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lasso (penalty 0.1, mix 1.0, 10 iterations) on 80% of rows; holdout errors and training summary."""
     train, test = _split(spark, base_dir)
-    model = LinearRegression(featuresCol="fv", labelCol="label", regParam=0.1, elasticNetParam=1.0,
-                             maxIter=10).fit(train)
+    model = lasso().fit(train)
     summary = model.summary
     log.info("objective per iteration: %s", summary.objectiveHistory)
     log.info("training residuals: %d rows", summary.residuals.count())
@@ -105,20 +108,36 @@ def glm_fit(spark: SparkSession, base_dir: str):
     return model, train, test
 
 
-def bike_glm_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gaussian identity-link GLM (L2 0.3): coefficient estimates, standard errors, t and p values."""
+def bike_glm_report(spark: SparkSession, base_dir: str, summary_table: str = "bike_glm_summary") -> DataFrame:
+    """Gaussian identity-link GLM (L2 0.3): coefficient estimates, standard errors, t and p values.
+
+    Deviances, dispersion, AIC and the error on held-out rows go to ``summary_table``.
+    """
     model, train, test = glm_fit(spark, base_dir)
     s = model.summary
     terms = bsrc.BIKE_FEATURES + ["(intercept)"]
     est = [float(c) for c in model.coefficients] + [float(model.intercept)]
     se, tv, pv = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
-    log.info("dispersion %s; null deviance %s on %s df; residual deviance %s on %s df; AIC %s",
-             s.dispersion, s.nullDeviance, s.residualDegreeOfFreedomNull, s.deviance,
-             s.residualDegreeOfFreedom, s.aic)
+    rmse = regression_metrics(model.transform(test), "prediction", "label").first()["rmse"]
+    save_table(spark.createDataFrame(
+        [(float(s.dispersion), float(s.nullDeviance), int(s.residualDegreeOfFreedomNull), float(s.deviance),
+          int(s.residualDegreeOfFreedom), float(s.aic), rmse)],
+        "dispersion double, null_deviance double, null_dof long, residual_deviance double, residual_dof long, "
+        "aic double, test_rmse double"), summary_table)
     rows = [(t, e, float(a), float(b), float(c)) for t, e, a, b, c in zip(terms, est, se, tv, pv)]
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double")
 
 
+def bike_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training label, prediction and residual of the lasso and the generalised linear model, per record."""
+    train, _ = _split(spark, base_dir)
+    fits = {"linear": lasso().fit(train), "glm": glm_fit(spark, base_dir)[0]}
+    parts = [model.transform(train).select(
+        F.lit(name).alias("model"), "instant", F.col("label").cast("double").alias("label"), "prediction",
+        (F.col("label") - F.col("prediction")).alias("residual")) for name, model in fits.items()]
+    return parts[0].union(parts[1])
+
+
 def _tree_job(spark, base_dir, estimator):
     train, test = _split(spark, base_dir)
     from pyspark.ml import Pipeline

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
@@ -24,6 +25,7 @@ from orrery.operators import evaluation as ev
 from orrery.operators import features as fe
 from orrery.operators.tuning import run_concurrently
 from orrery.operators.models import gradient_descent, margin_expr, probability_of_one
+from orrery.session import checkpoint_root
 from orrery.sources import pages as psrc
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table, write_csv, write_text_lines
@@ -302,6 +304,19 @@ def page_nb_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         "urlid", p1.alias("probability"), (p1 > 0.5).cast("int").alias("prediction"))
 
 
+def page_nb_holdout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of naive Bayes, fitted on 90% of labelled pages, on the rest; predictions are saved as CSV."""
+    data = _measures_frame(spark, base_dir, 12345, 0.9).where(F.col("label").isin(0, 1))
+    data = data.withColumn("fv", array_to_vector(psrc.clamp_negative(vector_to_array("fv"))))
+    train, test = data.where("is_train"), data.where("NOT is_train")
+    model = NaiveBayes(featuresCol="fv", labelCol="y", smoothing=1.0, modelType="multinomial").fit(train)
+    path = out_dir or f"{checkpoint_root(spark)}/page-predictions-{uuid.uuid4().hex}"
+    write_csv(model.transform(test).select("urlid", F.col("prediction").cast("int").alias("prediction"), "label"), path)
+    saved = spark.read.schema("urlid long, prediction int, label int").option("header", True).csv(path)
+    return saved.agg(F.lit(train.count()).alias("n_train"), F.count("*").alias("n_test"),
+                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+
+
 def page_linear_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hinge-loss linear classifier, 20 steps of size 100, L2 0.001; training accuracy and ROC area."""
     lab = load_labelled(spark, base_dir).cache()

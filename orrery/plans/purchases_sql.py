@@ -82,3 +82,15 @@ v AS ({_VEC})
 SELECT a.p_partkey AS userpart, b.p_partkey AS toppart, {_COS} AS cosine
 FROM tp JOIN v a ON a.p_partkey = tp.partkey, cand JOIN v b ON b.p_partkey = cand.partkey
 """
+
+PART_COMPANIONS = f"""
+WITH b AS (SELECT DISTINCT * FROM ({PURCHASES}) WHERE custkey IS NOT NULL AND partkey IS NOT NULL),
+n AS (SELECT partkey, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.partkey, y.partkey AS companion, count(*) AS n_both
+      FROM b x JOIN b y ON x.custkey = y.custkey AND x.partkey <> y.partkey GROUP BY 1, 2),
+s AS (SELECT p.*, (n_both * n_both)::DOUBLE / (na.n * nb.n) AS square
+      FROM p JOIN n na ON na.partkey = p.partkey JOIN n nb ON nb.partkey = p.companion),
+r AS (SELECT *, row_number() OVER (PARTITION BY partkey ORDER BY square DESC, companion) AS rank FROM s)
+SELECT r.partkey, CAST(rank AS INTEGER) AS rank, companion, n_both, sqrt(square) AS similarity, p_name AS companion_name
+FROM r LEFT JOIN part ON p_partkey = companion WHERE rank <= 10
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions import unit_hash
+from orrery.operators.copurchase import mirror
 from orrery.operators.indexing import dense_index, global_row_number, top_k_per_group
 from orrery.sources import catalog, ratings as rsrc
 from orrery.sources.tables import read_table
@@ -220,8 +221,8 @@ def validate_tiles(tiles: DataFrame, block: int, entries: DataFrame) -> None:
 def item_cooccurrence_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     """``G = Aᵀ A`` over current ratings, as ``(item_a, item_b, value)`` for co-rated pairs.
 
-    The self-join on user emits one product per co-rated pair of a user; the
-    aggregation combines them map-side, and adaptive execution splits users whose
+    The self-join on user emits one product per unordered co-rated pair of a user, and
+    the symmetric half is added after the sums; the aggregation combines them map-side, and adaptive execution splits users whose
     join partition is skewed. The current-rating table feeds both sides, so it is
     checkpointed once: the event aggregation is not repeated, and a lost executor
     during the pair join recomputes from the checkpoint instead of the raw events.
@@ -230,8 +231,39 @@ def item_cooccurrence_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = reliable_checkpoint(current_matrix(spark, base_dir))
     a = cur.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("ra"))
     b = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rb"))
-    return (a.join(b, "user_id").groupBy("item_a", "item_b")
+    half = (a.join(b, "user_id").where("item_a <= item_b").groupBy("item_a", "item_b")
             .agg(F.sum(F.col("ra") * F.col("rb")).alias("value")))
+    return mirror(half, "item_a", "item_b")
+
+
+def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: valid ratings, their mean, and the first and last known time of rating."""
+    return load_valid(spark, base_dir).groupBy("user_id").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))
+
+
+def user_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's taste: valid ratings and mean rating per catalog genre; an item counts in all of its genres.
+
+    Ratings are summed per user and item first, so the join with the genres carries no repeated pairs.
+    """
+    items, _ = catalog.split_catalog(read_table(spark, base_dir, "title_lines"))
+    genres = items.select("item_id", F.posexplode("genres").alias("genre", "flag")).where("flag = 1")
+    per_item = load_valid(spark, base_dir).groupBy("user_id", "item_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"))
+    return per_item.join(genres, "item_id").groupBy("user_id", "genre").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
+def rating_transpose(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item-by-user entries of the current ratings on dense indices."""
+    from orrery.operators.linalg import transpose_entries
+    from orrery.session import reliable_checkpoint
+    current = reliable_checkpoint(current_matrix(spark, base_dir))
+    entries = (current.join(dense_index(current, "user_id", "row_idx"), "user_id")
+               .join(dense_index(current, "item_id", "col_idx"), "item_id"))
+    return transpose_entries(entries.select("row_idx", "col_idx", F.col("rating").alias("value")), "row_idx", "col_idx")
 
 
 def rating_truncated_svd(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:

@@ -166,3 +166,24 @@ SELECT item_id, CAST(rated_at AS DATE) AS day, count(*) AS n_ratings, sum(rating
        sum(rating) / count(*) AS mean_rating
 FROM ({VALID_EVENTS}) WHERE rated_at IS NOT NULL GROUP BY 1, 2
 """
+
+USER_RATING_STATS = f"""
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating, min(rated_at) AS first_rated_at,
+       max(rated_at) AS last_rated_at
+FROM ({VALID_EVENTS}) GROUP BY user_id
+"""
+
+USER_GENRE_PROFILE = f"""
+WITH g AS (SELECT item_id, unnest(range(19)) AS genre, unnest(genres) AS flag FROM ({CATALOG_INGEST}) WHERE genres IS NOT NULL)
+SELECT user_id, CAST(genre AS INTEGER) AS genre, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM ({VALID_EVENTS}) JOIN g USING (item_id) WHERE flag = 1 GROUP BY user_id, genre
+"""
+
+RATING_TRANSPOSE = f"""
+WITH v AS ({VALID_EVENTS}),
+cur AS (SELECT * FROM v QUALIFY row_number() OVER (
+          PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, loaded_at DESC, rating DESC) = 1)
+SELECT CAST(dense_rank() OVER (ORDER BY item_id) - 1 AS INTEGER) AS row_idx,
+       CAST(dense_rank() OVER (ORDER BY user_id) - 1 AS INTEGER) AS col_idx, rating AS value
+FROM cur
+"""

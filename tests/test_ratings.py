@@ -19,6 +19,9 @@ SQL_CASES = [
     ("rating_sparse_rows", R.rating_sparse_rows, S.RATING_SPARSE_ROWS),
     ("rating_blocks", R.rating_blocks, S.RATING_BLOCKS),
     ("item_cooccurrence_gram", R.item_cooccurrence_gram, S.ITEM_COOCCURRENCE_GRAM),
+    ("user_rating_stats", R.user_rating_stats, S.USER_RATING_STATS),
+    ("user_genre_profile", R.user_genre_profile, S.USER_GENRE_PROFILE),
+    ("rating_transpose", R.rating_transpose, S.RATING_TRANSPOSE),
     ("current_ratings_upsert", R.current_ratings_upsert, S.CURRENT_RATINGS_UPSERT),
 ]
 
