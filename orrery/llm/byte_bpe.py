@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 #: Splits text into pieces that are merged on their own: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces over this many bytes are merged one at a time.
+LONG = 1024
+
 NO_MERGE = np.int32(2**31 - 1)
 _CODERS: dict[int, "ByteBpe"] = {}
 
@@ -91,7 +94,9 @@ class ByteBpe:
         sizes = np.array([len(p) for p in pieces])
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(int)
         out: list = [None] * len(pieces)
-        for width in np.unique(widths).tolist():
+        for row in np.flatnonzero(widths > LONG).tolist():
+            out[row] = np.array(self._merge_long(pieces[row], int(widths[row])), np.int32)
+        for width in np.unique(widths[widths <= LONG]).tolist():
             rows = np.flatnonzero(widths == width)
             block = max(1, (1 << 21) // width)
             for at in range(0, len(rows), block):
@@ -100,6 +105,39 @@ class ByteBpe:
                     out[row] = ids
         return out
 
+    def _merge_long(self, piece: bytes, width: int) -> list[int]:
+        """The same merges for one long piece; arrays would gain nothing from a single row."""
+        size, ranks, names = len(piece), self.ranks, [piece[i:i + 1] for i in range(len(piece))]
+        none = int(NO_MERGE)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        tree = [none] * (2 * width)
+
+        def update(leaf: int, rank: int) -> None:
+            node = width + leaf
+            tree[node] = rank
+            while node > 1:
+                node >>= 1
+                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        tree[width:width + size - 1] = [ranks.get(a + b, none) for a, b in zip(names, names[1:])]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < none:
+            node = 1
+            while node < width:
+                node = 2 * node + (tree[2 * node] != tree[1])
+            at = node - width
+            gone = after[at]
+            names[at], names[gone] = names[at] + names[gone], None
+            right = after[at] = after[gone]
+            if right < size:
+                before[right] = at
+            update(gone, none)
+            update(at, ranks.get(names[at] + names[right], none) if right < size else none)
+            if before[at] >= 0:
+                update(before[at], ranks.get(names[before[at]] + names[at], none))
+        return [ranks[name] for name in names if name is not None]
+
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
         n = len(pieces)
         data = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(n, width)

@@ -127,7 +127,7 @@ def coders():
 
 def test_byte_bpe_matches_a_public_encoder(coders, documents):
     own, other = coders
-    texts = [*documents.text[:200], "a" * 3000, " " * 99 + "x", "🎉é漢" * 50, "don't we'll\n\n  42", ""]
+    texts = [*documents.text[:200], "a" * 3000, "a" * 1025, "abcdefgh" * 999 + "xyz", " " * 99 + "x", "🎉é漢" * 50, "don't we'll\n\n  42", ""]
     for text, ids in zip(texts, own.encode(texts)):
         assert ids.tolist() == other.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
