@@ -38,20 +38,29 @@ class CurrentRatings:
         latest = {b: r["table"] for r in self.commits() for b in r["buckets"] if only is None or b in only}
         return self.spark.read.parquet(*[f"{path}/bucket={b}" for b, path in latest.items()]) if latest else None
 
-    def _unseen(self, events: DataFrame, done: list) -> DataFrame:
-        """Distinct valid events that no earlier merge has counted."""
+    def _unseen(self, events: DataFrame, done: list, first, last) -> DataFrame:
+        """Distinct valid events that no earlier merge has counted.
+
+        Equal events share ``loaded_at``, so only merges whose period overlaps the batch's can have seen them.
+        """
         valid = events.select(*RATING_COLUMNS).where(is_valid_rating())
-        if not done:
+        overlapping = [r["events"] for r in done if r["first"] <= last and r["last"] >= first]
+        if not overlapping:
             return valid.distinct()
-        first, last = events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        known = self.spark.read.parquet(*[r["events"] for r in done]).select(*RATING_COLUMNS)
+        known = self.spark.read.parquet(*overlapping).select(*RATING_COLUMNS)
         return valid.subtract(known.where(F.col("loaded_at").between(first, last)))
 
-    def merge(self, batch_id: str, events: DataFrame) -> bool:
-        """Merge one batch of raw events; returns False when it holds nothing new."""
+    def merge(self, batch_id: str, events: DataFrame, period: tuple | None = None) -> bool:
+        """Merge one batch of raw events; returns False when it holds nothing new.
+
+        ``period`` is the first and last ``loaded_at`` of the batch, looked up if not given.
+        """
+        first, last = period or events.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        if first is None:
+            return False
         done, run = self.commits(), uuid.uuid4().hex
         bucket = F.pmod(F.xxhash64(*KEYS), F.lit(self.buckets)).cast("int")
-        self._unseen(events, done).write.parquet(f"{self.root}/events/{run}")
+        self._unseen(events, done, first, last).write.parquet(f"{self.root}/events/{run}")
         fresh = self.spark.read.parquet(f"{self.root}/events/{run}").withColumn("bucket", bucket)
         touched = sorted(r[0] for r in fresh.select("bucket").distinct().collect())
         if not touched:
@@ -69,8 +78,9 @@ class CurrentRatings:
                            F.col("last").alias("last_loaded_at"), F.col("cur.loaded_at").alias("current_loaded_at"))
         out.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/tables/{run}")
         self.spark.createDataFrame(
-            [(len(done) + 1, batch_id, f"{self.root}/events/{run}", f"{self.root}/tables/{run}", touched)],
-            "seq long, batch_id string, events string, table string, buckets array<int>",
+            [(len(done) + 1, batch_id, first, last, f"{self.root}/events/{run}", f"{self.root}/tables/{run}", touched)],
+            "seq long, batch_id string, first timestamp_ntz, last timestamp_ntz, events string, table string, "
+            "buckets array<int>",
         ).write.mode("append").parquet(self.log)
         return True
 
@@ -85,7 +95,8 @@ def merge_in_batches(spark: SparkSession, events: DataFrame, state_dir: str, bat
     name = F.date_format("loaded_at", batch_format).alias("name")
     bounds = events.groupBy(name).agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).orderBy("a")
     for batch in bounds.collect():
-        target.merge(batch["name"], events.where(F.col("loaded_at").between(batch["a"], batch["b"])))
+        period = (batch["a"], batch["b"])
+        target.merge(batch["name"], events.where(F.col("loaded_at").between(*period)), period)
     return current_table(target)
 
 

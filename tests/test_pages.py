@@ -105,7 +105,7 @@ def test_model_jobs_run_and_bound(spark, sf01, job):
 
 def test_entry_point_dispatch(spark, sf001):
     from orrery.plans.bikes import run_regression
-    assert P.run_page_model(spark, sf001, "naive_bayes").count() >= 0
+    assert P.run_page_model(spark, sf001, "naive_bayes").count() > 0
     with pytest.raises(ValueError):
         P.run_page_model(spark, sf001, "perceptron")
     assert run_regression(spark, sf001, "glm").count() == 13
