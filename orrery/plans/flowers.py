@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression

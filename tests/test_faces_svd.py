@@ -1,7 +1,6 @@
 import struct
 
 import numpy as np
-import pytest
 
 from orrery.plans import faces as FA
 from orrery.plans import ratings as R

@@ -1,8 +1,6 @@
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from orrery.operators import factorization as fz
 from orrery.plans import factor_models as M

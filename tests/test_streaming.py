@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from orrery.sources.tables import SCHEMAS
 from orrery.streaming import aggregates as A
