@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def sign_fix(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so its entry of largest magnitude is positive (ties: earlier position)."""
     v = vectors.copy()
@@ -119,15 +118,6 @@ def truncated_svd_entries(entries: DataFrame, row: str, col: str, value: str, k:
     return sigma, out
 
 
-def kmeans_cost_bound(df: DataFrame, vec_col: str) -> float:
-    """Sum of squared distances of all rows to their overall mean (cost of one cluster)."""
-    v = df.select(array_to_vector(vec_col).alias("v"))
-    mean = v.select(Summarizer.mean(F.col("v"))).first()[0].toArray()
-    m = F.array(*[F.lit(float(x)) for x in mean])
-    d2 = F.aggregate(F.zip_with(F.col(vec_col), m, lambda a, c: (a - c) * (a - c)), F.lit(0.0), lambda s, x: s + x)
-    return float(df.agg(F.sum(d2)).first()[0])
-
-
 def spectrum_from_gram(g: np.ndarray, m: int) -> np.ndarray:
     """The m largest singular values from a Gram matrix's eigenvalues (negatives clipped to 0)."""
     vals = np.sort(np.linalg.eigvalsh(g))[::-1][:m]
@@ -142,8 +132,6 @@ def count_agreeing(df: DataFrame, a: str, b: str, tol: float) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_images"), F.count_if(ok).alias("n_agree"))
 
 
-
-
 def transpose_entries(entries: DataFrame, i: str = "i", j: str = "j") -> DataFrame:
     """Swap the row and column index of every entry."""
     return entries.select(F.col(j).alias(i), F.col(i).alias(j), *[c for c in entries.columns if c not in (i, j)])

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
@@ -14,13 +13,12 @@ from pyspark.sql import functions as F
 from orrery.functions import unit_hash
 from orrery.operators.evaluation import regression_metrics
 from orrery.operators.stats import correlation_matrix
+from orrery.operators.tuning import run_concurrently
 from orrery.sources import bikes as bsrc
+from orrery.sources.readers import read_libsvm
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table
 
-log = logging.getLogger(__name__)
-
-
 def load_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return bsrc.split_ingest(read_table(spark, base_dir, "bike_hours"))[0]
 
@@ -86,13 +84,19 @@ def lasso() -> LinearRegression:
     return LinearRegression(featuresCol="fv", labelCol="label", regParam=0.1, elasticNetParam=1.0, maxIter=10)
 
 
-def bike_linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lasso (penalty 0.1, mix 1.0, 10 iterations) on 80% of rows; holdout errors and training summary."""
+def bike_linear_regression(spark: SparkSession, base_dir: str, objective_table: str = "bike_linear_objective",
+                           residual_table: str = "bike_linear_residuals") -> DataFrame:
+    """Lasso (penalty 0.1, mix 1.0, 10 iterations) on 80% of rows; holdout errors and training summary.
+
+    The objective per iteration and the training residuals are saved as tables.
+    """
     train, test = _split(spark, base_dir)
     model = lasso().fit(train)
     summary = model.summary
-    log.info("objective per iteration: %s", summary.objectiveHistory)
-    log.info("training residuals: %d rows", summary.residuals.count())
+    save_table(spark.createDataFrame(list(enumerate(map(float, summary.objectiveHistory))),
+                                     "iteration int, objective double"), objective_table)
+    save_table(model.transform(train).select("instant", (F.col("label") - F.col("prediction")).alias("residual")),
+               residual_table)
     m = regression_metrics(model.transform(test), "prediction", "label")
     return m.select(
         F.lit(train.count()).cast("long").alias("n_train"), F.col("n").cast("long").alias("n_test"),
@@ -138,30 +142,63 @@ def bike_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].union(parts[1])
 
 
-def _tree_job(spark, base_dir, estimator):
+def _tree_job(spark, base_dir, estimator, rules_table):
+    """Holdout errors of a tree model; its rules go to ``rules_table`` as text."""
     train, test = _split(spark, base_dir)
-    from pyspark.ml import Pipeline
     est = estimator.setFeaturesCol("iv").setLabelCol("label")
     model = Pipeline(stages=[_indexer(4), est]).fit(train)
-    log.info("learned rules:\n%s", model.stages[-1].toDebugString)
+    save_table(spark.createDataFrame([(model.stages[-1].toDebugString,)], "rules string"), rules_table)
     return _holdout_row(model, train, test)
 
 
 def bike_tree_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variance-reduction regression tree (depth 5, 32 bins) on indexed features; holdout errors."""
-    return _tree_job(spark, base_dir, DecisionTreeRegressor(maxDepth=5, maxBins=32, seed=1))
+    return _tree_job(spark, base_dir, DecisionTreeRegressor(maxDepth=5, maxBins=32, seed=1), "bike_tree_rules")
 
 
 def bike_forest_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Random forest of 20 depth-5 trees, a third of the features per split; holdout errors."""
     return _tree_job(spark, base_dir, RandomForestRegressor(numTrees=20, maxDepth=5, maxBins=32,
-                                                            featureSubsetStrategy="onethird", seed=1))
+                                                            featureSubsetStrategy="onethird", seed=1), "bike_forest_rules")
 
 
 def bike_gbt_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten rounds of squared-loss boosted trees (depth 5, step 0.1); holdout errors."""
     return _tree_job(spark, base_dir, GBTRegressor(maxIter=10, maxDepth=5, maxBins=32, stepSize=0.1,
-                                                   lossType="squared", seed=1))
+                                                   lossType="squared", seed=1), "bike_gbt_rules")
+
+
+def fit_regressor_files(spark: SparkSession, train_path: str, test_path: str, table: str = "bike_file_models") -> DataFrame:
+    """Fit the five hire regressors on a LIBSVM text file and report each one's error on another.
+
+    What each model learned (coefficients or tree rules, as text) goes to ``table``.
+    """
+    width = len(bsrc.BIKE_FEATURES)
+    train, test = (read_libsvm(spark, path, width).withColumnRenamed("features", "fv").cache()
+                   for path in (train_path, test_path))
+    trees = {"tree": DecisionTreeRegressor(maxDepth=5, maxBins=32, seed=1),
+             "forest": RandomForestRegressor(numTrees=20, maxDepth=5, maxBins=32, seed=1),
+             "gbt": GBTRegressor(maxIter=10, maxDepth=5, maxBins=32, seed=1)}
+    estimators = {
+        "linear": LinearRegression(featuresCol="fv", regParam=0.3, elasticNetParam=0.8, maxIter=10),
+        "glm": GeneralizedLinearRegression(featuresCol="fv", family="gaussian", link="identity", regParam=0.3, maxIter=10),
+        **{name: Pipeline(stages=[_indexer(4), tree.setFeaturesCol("iv")]) for name, tree in trees.items()}}
+
+    def fit(name):
+        model = estimators[name].fit(train)
+        learned = (model.stages[-1].toDebugString if name in trees else
+                   "\n".join(f"{term}: {value!r}" for term, value in
+                             [*zip(bsrc.BIKE_FEATURES, model.coefficients.toArray().tolist()), ("(intercept)", model.intercept)]))
+        error = regression_metrics(model.transform(test), "prediction", "label").first()["rmse"]
+        return name, error, learned
+
+    fits = run_concurrently(fit, list(estimators))
+    save_table(spark.createDataFrame([(name, learned) for name, _, learned in fits], "model string, learned string"), table)
+    n_train, n_test = train.count(), test.count()
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame([(name, n_train, n_test, error) for name, error, _ in fits],
+                                 "model string, n_train long, n_test long, rmse double")
 
 
 def run_regression(spark: SparkSession, base_dir: str, model: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.operators import linalg as la
+from orrery.operators.neighbours import nearest_other
 from orrery.sources import faces as fsrc
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table
@@ -46,6 +47,19 @@ def eigenfaces(spark: SparkSession, base_dir: str, k: int = 10, table: str = "ei
     return la.project_rows(x, "x", basis, "code").select("path", "person", "code")
 
 
+def face_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recognise faces: every picture's nearest other picture by eigenface code, and whether the person agrees."""
+    found = nearest_other(eigenfaces(spark, base_dir), "path", "code")
+    person, match_person = folder_name("path"), folder_name("match_path")
+    return found.select("path", person.alias("person"), "match_path", match_person.alias("match_person"), "distance",
+                        (person == match_person).alias("same_person"))
+
+
+def folder_name(path: str):
+    """The last folder of a path."""
+    return F.try_element_at(F.split(path, "/"), F.lit(-2))
+
+
 def face_singular_spectrum(spark: SparkSession, base_dir: str, k: int = 300) -> DataFrame:
     """Descending singular values of the centred images × pixels matrix, m = min(k, images, 2500)."""
     x = _centred(spark, base_dir)

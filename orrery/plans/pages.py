@@ -6,7 +6,6 @@ Pages are de-duplicated on ``urlid`` and their 22 raw features (category score t
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 
@@ -30,7 +29,6 @@ from orrery.sources import pages as psrc
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table, write_csv, write_text_lines
 
-log = logging.getLogger(__name__)
 N_FEATURES = len(psrc.PAGE_FEATURES)
 
 
@@ -228,11 +226,12 @@ def _measures_frame(spark, base_dir, seed, train_share):
                       (unit_hash(seed, "urlid") < train_share).alias("is_train"))
 
 
-def logistic_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[DataFrame, dict]:
+def logistic_search(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    report_table: str = "page_logistic_choice") -> tuple[DataFrame, dict]:
     """Clean, split 80/20, choose among 20 logistic settings on an inner split, refit, score the holdout.
 
     Returns the holdout predictions and a report with the chosen setting and test
-    accuracy; with ``out_dir`` also saves ``prediction,label`` as CSV and the
+    accuracy, which ``report_table`` keeps; with ``out_dir`` also saves ``prediction,label`` as CSV and the
     predictions as text lines.
     """
     data = _measures_frame(spark, base_dir, 12345, 0.8).cache()
@@ -254,7 +253,8 @@ def logistic_search(spark: SparkSession, base_dir: str, out_dir: str | None = No
     setting = {p.name: v for p, v in best.items()}
     report = {"setting": setting, "validation_accuracy": best_acc,
               "test_accuracy": ev.accuracy(scored, "prediction", "label")}
-    log.info("logistic search chose %s; test accuracy %s", setting, report["test_accuracy"])
+    save_table(spark.createDataFrame([(str(setting), best_acc, report["test_accuracy"])],
+                                     "setting string, validation_accuracy double, test_accuracy double"), report_table)
     if out_dir:
         write_csv(scored.select("prediction", "label"), f"{out_dir}/predictions_csv", mode="errorifexists")
         write_text_lines(scored, "prediction", f"{out_dir}/predictions_text", mode="errorifexists")
@@ -267,8 +267,11 @@ def page_logistic_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_page_model(spark, base_dir, "logistic")
 
 
-def tree_holdout(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict]:
-    """Depth-5 Gini tree on 90% of labelled pages; predictions mapped back to the original labels."""
+def tree_holdout(spark: SparkSession, base_dir: str, report_table: str = "page_tree_fit") -> tuple[DataFrame, dict]:
+    """Depth-5 Gini tree on 90% of labelled pages; predictions mapped back to the original labels.
+
+    The time that the fit took goes to ``report_table``.
+    """
     data = _measures_frame(spark, base_dir, 12345, 0.9).withColumn("label_text", F.col("label").cast("string"))
     train, test = data.where("is_train"), data.where("NOT is_train")
     indexer = StringIndexer(inputCol="label_text", outputCol="li").fit(train)
@@ -286,7 +289,7 @@ def tree_holdout(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict]:
     n_train = train.count()
     out = stats.select(F.lit(n_train).cast("long").alias("n_train"), F.col("n_test").cast("long"),
                        "accuracy", "majority_share")
-    log.info("tree fitted in %.3f s", fit_seconds)
+    save_table(spark.createDataFrame([(fit_seconds,)], "fit_seconds double"), report_table)
     return out, {"fit_seconds": fit_seconds}
 
 

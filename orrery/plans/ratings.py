@@ -275,6 +275,25 @@ def rating_truncated_svd(spark: SparkSession, base_dir: str, k: int = 3) -> Data
     return v.join(F.broadcast(sig), "component").select("component", "item_id", "loading", "sigma")
 
 
+def rating_left_singular_vectors(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Every user's place on the top-k singular directions of the current-rating matrix.
+
+    A user's loadings are the sums over the user's ratings of rating × item loading / sigma, so one join with
+    the item loadings and one aggregation give all components together.
+    """
+    from orrery.operators.linalg import truncated_svd_entries
+    from orrery.session import reliable_checkpoint
+    current = reliable_checkpoint(current_matrix(spark, base_dir))
+    sigma, items = truncated_svd_entries(current, "user_id", "item_id", "rating", k=k)
+    kept = [(n + 1, float(s)) for n, s in enumerate(sigma) if s > 0]
+    wide = items.groupBy("item_id").agg(*[
+        F.max(F.when(F.col("component") == n, F.col("loading"))).alias(f"v{n}") for n, _ in kept])
+    users = current.join(wide, "item_id").groupBy("user_id").agg(F.array(*[
+        F.struct(F.lit(n).alias("component"), (F.sum(F.col("rating") * F.col(f"v{n}")) / s).alias("loading"),
+                 F.lit(s).alias("sigma")) for n, s in kept]).alias("found"))
+    return users.select("user_id", F.inline("found")).select("component", "user_id", "loading", "sigma")
+
+
 def current_ratings_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                            batch_format: str = "yyyy") -> DataFrame:
     """Merge rating events batch by batch of ``loaded_at`` into the current rating per pair.

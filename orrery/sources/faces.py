@@ -1,8 +1,9 @@
 """Face image files decoded into fixed-size grey pixel vectors.
 
-Decoding is the one per-row codec in the library: it runs in NumPy over Arrow
-batches (``mapInPandas``), one task per input partition. Uncompressed 24-bit BMP
-files are read; anything else (text files, truncated or other encodings) is
+Files that lie in a folder tree are decoded by Spark's image source, which reads
+BMP, PNG, JPEG and GIF. Pictures that are held in a table column are uncompressed
+24-bit BMP and decoded in NumPy over Arrow batches (``mapInPandas``), one task per
+input partition. What does not decode (text files, truncated pictures) is
 quarantined with its path.
 """
 
@@ -12,7 +13,7 @@ import struct
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SIZE = 50
@@ -81,3 +82,28 @@ def split_images(face_images: DataFrame) -> tuple[DataFrame, DataFrame]:
     images = decoded.where("ok").select("path", "person", "width", "height", "pixels")
     quarantine = decoded.where(~F.col("ok")).select("path", "reason")
     return images, quarantine
+
+
+def _grey_batches(batches):
+    for pdf in batches:
+        pixels = []
+        for width, height, channels, data in zip(pdf["width"], pdf["height"], pdf["nChannels"], pdf["data"]):
+            image = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
+            pixels.append(grey_resized(np.repeat(image, 3, axis=2) if channels == 1 else image[:, :, :3]))
+        yield pdf[["path", "width", "height"]].assign(pixels=pixels)
+
+
+def read_picture_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Return ``(images, quarantine)`` of all files under ``folder``: grey pictures, and the paths that do not decode.
+
+    The image source either marks an undecodable file or, when its data ends early, leaves it out; so the
+    quarantine is whatever the folder lists beyond the images. Listing reads no file contents.
+    """
+    # The image source gives URLs where a listing gives plain paths.
+    plain = F.regexp_replace(F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    found = (spark.read.format("image").option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
+             .option("dropInvalid", True).load(folder).select("image.*").withColumn("path", plain))
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    images = found.select("path", "width", "height", "nChannels", "data").mapInPandas(
+        _grey_batches, "path string, width int, height int, pixels array<double>")
+    return images, listed.join(found.select("path"), "path", "left_anti")

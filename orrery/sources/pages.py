@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions import clean_number, strip_quotes_trim
-from orrery.sources.tables import PAGE_MEASURES
+from orrery.sources.readers import read_quoted
+from orrery.sources.tables import PAGE_MEASURES, SCHEMAS
 
 PAGE_FEATURES = ["alchemy_category_score"] + PAGE_MEASURES
 
@@ -37,3 +38,9 @@ def clamp_negative(col):
     """Negative values set to 0.0, as multinomial naive Bayes needs; nulls stay null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.transform(c, lambda x: F.when(x < 0, F.lit(0.0)).otherwise(x))
+
+
+def load_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled pages from headed, quoted, tab-separated text; columns are found by name and text stays as written."""
+    raw = read_quoted(spark, path)
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS["page_samples"]])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orrery.sources.readers import read_delimited
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
@@ -49,3 +52,10 @@ def current_ratings(events: DataFrame) -> DataFrame:
     agg = events.groupBy("user_id", "item_id").agg(F.max(currency_key()).alias("cur"))
     return agg.select("user_id", "item_id", F.col("cur.rating").alias("rating"),
                       F.col("cur.rated_at").alias("rated_at"))
+
+
+def load_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from headerless tab-separated text: user, item, rating and seconds since 1970; empty fields are null."""
+    return read_delimited(spark, path, "\t", T.StructType([
+        T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()), T.StructField("rated_s", T.LongType())]))

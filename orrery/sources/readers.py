@@ -22,6 +22,22 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True
     return spark.read.csv(path, sep=sep, header=header, inferSchema=infer_schema)
 
 
+# What stands for an empty, unquoted field while a quoted file is read; no text holds these control characters.
+_ABSENT = "\x01\x02\x01"
+
+
+def read_quoted(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Headed text whose fields may be quoted, every column as text and no character lost.
+
+    Quoted fields may hold separators, line breaks, backslashes, outer blanks and (doubled) quotes. An empty
+    quoted field is an empty text; an empty field without quotes is null. A file is read by one task, because a
+    line break may belong to a field, so large tables should come as many files.
+    """
+    return spark.read.csv(path, sep=sep, header=True, multiLine=True, lineSep="\n", quote='"', escape='"',
+                          nullValue=_ABSENT, emptyValue="", ignoreLeadingWhiteSpace=False,
+                          ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """``label index:value`` lines as ``(label, features)``; one-based indices become zero-based."""
     reader = spark.read.format("libsvm")
