@@ -48,21 +48,16 @@ def page_ingest(spark: SparkSession, base_dir: str, table: str = "clean_pages")
 def unknown_category_pages(spark: SparkSession, base_dir: str, view: str = "page_samples") -> DataFrame:
     """Pages whose category is the missing marker '?', queried with SQL over a registered view."""
     psrc.distinct_pages(read_table(spark, base_dir, "page_samples")).createOrReplaceTempView(view)
-    return spark.sql(f"""
+    return spark.sql(rf"""
         SELECT urlid, url, label FROM {view}
-        WHERE trim(regexp_replace(alchemy_category, '"', '')) = '?'
+        WHERE replace(alchemy_category, '"', '') RLIKE '^\\s*[?]\\s*$'
     """)
 
 
-def with_category_vector(pages: DataFrame, vocab: list[str], out: str = "catvec") -> DataFrame:
-    return pages.withColumn(out, fe.one_of_k("alchemy_category", vocab))
-
-
 def page_category_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category one-of-k (ascending code point) in front of the 22 page features."""
     pages = load_pages(spark, base_dir)
-    vocab = fe.sorted_vocabulary(pages, "alchemy_category")
-    return with_category_vector(pages, vocab).select(
+    return fe.add_flags(pages, "alchemy_category", "catvec")[0].select(
         "urlid", F.concat("catvec", "features").alias("features"), "label")
 
 
@@ -122,9 +117,8 @@ def category_label_independence(spark: SparkSession, base_dir: str) -> DataFrame
 
 def feature_sets(lab: DataFrame) -> DataFrame:
     """Add ``raw``, ``scaled``, ``scaled_category``, ``category`` and ``clamped`` arrays."""
-    vocab = fe.sorted_vocabulary(lab, "alchemy_category")
-    v = len(vocab)
-    df = with_category_vector(lab, vocab).withColumn("catraw", F.concat("catvec", "features"))
+    flagged, v = fe.add_flags(lab, "alchemy_category", "catvec")
+    df = flagged.withColumn("catraw", F.concat("catvec", "features"))
     means, sds = fe.array_moments(df, "catraw", v + N_FEATURES)
     return df.select(
         "urlid", "label", F.col("features").alias("raw"),

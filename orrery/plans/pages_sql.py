@@ -13,9 +13,9 @@ FROM (SELECT DISTINCT ON (urlid) * FROM page_samples)
 
 PAGE_INGEST = CLEAN_PAGES
 
-UNKNOWN_CATEGORY_PAGES = """
+UNKNOWN_CATEGORY_PAGES = r"""
 SELECT DISTINCT urlid, url, label FROM page_samples
-WHERE trim(replace(alchemy_category, '"', '')) = '?'
+WHERE regexp_full_match(replace(alchemy_category, '"', ''), '\s*\?\s*')
 """
 
 PAGE_CATEGORY_FEATURES = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -70,3 +72,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
+
+
+def catalog_database(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """The database whose tables show the files of ``base_dir``; missing tables are added to it.
+
+    Each folder has a database of its own, so no other table is ever replaced. The tables are external: they own no
+    files.
+    """
+    database = f"raw_{zlib.crc32(base_dir.rstrip('/').encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=table_path(base_dir, name), source="parquet")
+    return database

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orrery.functions import clean_number, strip_quotes_trim
-from orrery.operators import models
+from orrery.operators import features, models
 from orrery.operators.stats import chi2_independence, spearman
 from orrery.plans.ratings import holdout_per_user
 from orrery.sources.tables import SCHEMAS
@@ -65,3 +65,16 @@ def test_gradient_descent_matches_numpy(spark):
         eta = 1 / math.sqrt(t)
         w = w * (1 - eta * 0.1) - eta * (x * (1 / (1 + np.exp(-x @ w)) - y)[:, None]).mean(0)
     assert fit.weights == pytest.approx(w.tolist())
+
+
+def test_vocabularies_have_no_size_limit(spark):
+    n = 120_000
+    rows = spark.range(n).select(F.format_string("v%06d", "id").alias("value")).unionAll(
+        spark.createDataFrame([("v000003",), (None,), (None,), (None,)], "value string"))
+    found = features.index_by_frequency(rows, "value", "i", "n")
+    first = {r["value"]: (r["i"], r["n"]) for r in found.where("i < 3").distinct().collect()}
+    assert first == {None: (0, 3), "v000003": (1, 2), "v000000": (2, 1)}
+    assert found.agg(F.max("i"), F.count_distinct("i")).first() == (n, n + 1)
+    few = spark.createDataFrame([("b",), ("a",), (None,)], "value string")
+    flagged, size = features.add_flags(few, "value", "flags")
+    assert size == 2 and {r["value"]: r["flags"] for r in flagged.collect()} == {"a": [1, 0], "b": [0, 1], None: [0, 0]}
