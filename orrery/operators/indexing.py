@@ -72,6 +72,8 @@ def global_row_number(df: DataFrame, order: list, index_col: str = "i",
     spark = df.sparkSession
     n = df.count()
     parts = max(1, math.ceil(n / rows_per_bucket))
+    if parts == 1:  # one range has no bounds to fix and no rows before it
+        return df.repartition(1).sortWithinPartitions(*order).withColumn(index_col, F.monotonically_increasing_id())
     ranged = reliable_checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
