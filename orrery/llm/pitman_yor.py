@@ -1,13 +1,13 @@
 """Word probabilities from a hierarchical Pitman-Yor model, for scoring texts by perplexity.
 
-Every context has a restaurant whose customers are the training words seen in it; each table there sends one customer
-to the parent restaurant that all contexts share, whose own parent is uniform over the vocabulary. The context of a
-word is the nearest short word before it: short words are the glue of a language, so they tell what kind of text is at
-hand, and contexts stay few.
-
-Words meet their counts without a row per token. Each block of documents is reduced to its distinct (word, context)
-pairs, which travel packed by word hash; all that is known about a word meets in one slice of the vocabulary, tables
-are sampled there, and log-probabilities go back to the block that asked.
+The context of a word is the word before it. Every context has a restaurant whose customers are the training words seen
+in it; each table there sends one customer to the parent restaurant that all contexts share, whose own parent is uniform
+over the vocabulary.
+
+Words meet their counts without a row per token. Each block of documents is reduced to its distinct (context, word)
+pairs, which travel packed by context hash, so all that follows a context meets in one slice and tables are sampled
+there. What slices need to know of a word in the shared parent is added up over all slices and sent back to those that
+asked. In the end log-probabilities go back to the blocks.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from orrery.session import checkpoint_root
 
+#: The word that ends every text; a text's first word follows it.
 END = b""
-SHORT = 3
-CONTEXTS = 64
+STRENGTH = 1.0
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -40,17 +40,12 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
 
-def _context_of(word: bytes) -> int:
-    """Restaurant that a short word opens for what follows; 0 for longer words, which open none."""
-    return 1 + xxhash.xxh32_intdigest(word) % (CONTEXTS - 1) if 0 < len(word) <= SHORT else 0
-
-
 @dataclass
 class Block:
-    """Distinct (word, context) pairs of some documents, and which of them each document holds how often."""
+    """Distinct (context, word) pairs of some documents, and which of them each document holds how often."""
 
-    words: np.ndarray
     contexts: np.ndarray
+    words: np.ndarray
     trained: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
@@ -61,25 +56,19 @@ class Block:
         documents = []
         for text in texts:
             words = (text or "").encode("utf-8", "replace").lower().split()
-            documents.append([vocabulary.setdefault(w, len(vocabulary)) for w in words] + [0])
+            documents.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words] + [0], np.int32))
         lengths = np.array([len(d) for d in documents])
-        ids = np.concatenate([np.array(d, np.int32) for d in documents])
-        starts = np.cumsum(lengths) - lengths
-        opens = np.array([_context_of(w) for w in vocabulary], np.int32)
-        # Position of the latest short word, or of the text's start, at or before each position.
-        anchor = np.where(opens[ids] > 0, np.arange(len(ids)), 0)
-        anchor[starts] = starts
-        anchor = np.maximum.accumulate(anchor)
-        context = np.concatenate([[0], opens[ids[anchor[:-1]]]])
-        context[starts] = 0
-        keys = ids.astype(np.int64) * CONTEXTS + context
+        ids = np.concatenate(documents).astype(np.int64)
+        hashes = np.array([xxhash.xxh64_intdigest(w, 7) for w in vocabulary], np.uint64)
+        # Numbered by slice and hash, so that pairs sort into the order in which they travel.
+        order = np.lexsort((hashes, hashes % np.uint64(slices)))
+        hashes, ids = hashes[order], np.argsort(order)[ids]
+        end = np.argmin(order)
+        keys = np.concatenate([[end], ids[:-1]]) * len(hashes) + ids
         pairs, pair_of = np.unique(keys, return_inverse=True)
         trained = np.bincount(pair_of[np.repeat(train, lengths)], minlength=len(pairs))
-        hashes = np.array([xxhash.xxh64_intdigest(w, 7) for w in vocabulary], np.uint64)[pairs // CONTEXTS]
-        order = np.lexsort((pairs % CONTEXTS, hashes, hashes % np.uint64(slices)))
-        place = np.argsort(order)
-        tokens = np.sort(np.repeat(np.arange(len(texts)), lengths) * len(pairs) + place[pair_of]) % len(pairs)
-        return cls(hashes[order], (pairs % CONTEXTS)[order].astype(np.uint8), trained[order].astype(np.uint32), lengths,
+        tokens = np.sort(np.repeat(np.arange(len(texts)), lengths) * len(pairs) + pair_of) % len(pairs)
+        return cls(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)], trained.astype(np.uint32), lengths,
                    tokens.astype(np.int32))
 
 
@@ -102,73 +91,58 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.ran
 
 @dataclass
 class Totals:
-    """Sums over the whole vocabulary that the seating of one word depends on."""
+    """Sums over the whole vocabulary."""
 
-    customers: np.ndarray  # per context
-    tables: np.ndarray  # per context
-    root_tables: float
-    types: float
+    customers: int
+    arrived: int  # customers of the shared parent
+    tables: int  # tables there
+    types: int
     discount: float
-    strength: float = 1.0
+
+    def opening(self) -> float:
+        """Weight of a new table for one word in the shared parent."""
+        return (STRENGTH + self.discount * self.tables) / (self.types + 1)
+
+    def parent(self, arrived: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Probability of words in the shared parent."""
+        return (arrived - self.discount * tables + self.opening()) / (self.arrived + STRENGTH)
 
 
 class Slice:
-    """All (word, context) counts of one slice of the vocabulary."""
-
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, trained: np.ndarray):
-        order = np.lexsort((contexts, words))
-        w, c = words[order], contexts[order]
-        new_word = np.concatenate([[True], w[1:] != w[:-1]])
-        new_pair = new_word | np.concatenate([[True], c[1:] != c[:-1]])
-        self.asked = np.empty(len(words), np.int64)
-        self.asked[order] = np.cumsum(new_pair) - 1
-        first = np.flatnonzero(new_pair)
-        self.word = (np.cumsum(new_word) - 1)[first]
-        self.context = c[first].astype(np.int64)
-        self.count = np.add.reduceat(trained[order].astype(np.int64), first)
-        self.word_count = np.bincount(self.word, self.count).astype(np.int64)
-
-    def per_context(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.context, values, minlength=CONTEXTS)
-
-    def sweep(self, parent: np.ndarray, totals: Totals, draw: np.random.Generator):
-        """Reseat every dish in every context, then in the shared parent; returns tables and new parent chances."""
-        fresh = (totals.strength + totals.discount * totals.tables)[self.context] * parent[self.word]
-        tables = seat(self.count, fresh, totals.discount, draw)
-        arrived = np.bincount(self.word, tables, minlength=len(self.word_count)).astype(np.int64)
-        opening = totals.strength + totals.discount * totals.root_tables
-        root = seat(arrived, np.full(len(arrived), opening / (totals.types + 1)), totals.discount, draw)
-        everyone = totals.tables.sum() + totals.strength
-        return tables, root, (arrived - totals.discount * root + opening / (totals.types + 1)) / everyone
-
-
-def _slice_totals(part: Slice, share: int, sweeps: int, seed: int) -> dict:
-    """Burn-in on one slice, taking the vocabulary for ``share`` slices like it; returns the slice's own sums."""
-    draw = np.random.default_rng(seed)
-    once, twice = (part.count == 1).sum(), (part.count == 2).sum()
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
-    types = int((part.word_count > 0).sum())
-    tables, root = (part.count > 0).astype(np.int64), (part.word_count > 0).astype(np.int64)
-    parent = np.maximum(part.word_count, 0.5) / max(part.word_count.sum() * share, 1)
-    for _ in range(sweeps):
-        totals = Totals(part.per_context(part.count) * share, part.per_context(tables) * share, root.sum() * share,
-                        types * share, discount)
-        tables, root, parent = part.sweep(parent, totals, draw)
-    return {"customers": part.per_context(part.count).tolist(), "tables": part.per_context(tables).tolist(),
-            "root_tables": float(root.sum()), "types": types, "once": int(once), "twice": int(twice)}
-
-
-def _slice_log_chances(part: Slice, totals: Totals, sweeps: int, seed: int) -> np.ndarray:
-    """log10 of each pair's predictive probability, averaged over the sweeps after the first."""
-    draw, chance = np.random.default_rng(seed), np.zeros(len(part.count))
-    parent = np.maximum(part.word_count, 0.5) / max(totals.customers.sum(), 1)
-    weight = (totals.strength + totals.discount * totals.tables)[part.context]
-    for n in range(sweeps + 1):
-        tables, _, parent = part.sweep(parent, totals, draw)
-        if n:
-            own = part.count - totals.discount * tables + weight * parent[part.word]
-            chance += own / (totals.customers[part.context] + totals.strength)
-    return np.log10(chance / sweeps)
+    """All (context, word) counts of one slice of the contexts."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, trained: np.ndarray, slices: int):
+        names, word = np.unique(words, return_inverse=True)
+        self.home = (names % np.uint64(slices)).astype(np.int64)
+        order = np.argsort(self.home, kind="stable")
+        self.names, self.home, word = names[order], self.home[order], np.argsort(order)[word]
+        _, context = np.unique(contexts, return_inverse=True)
+        pairs, self.asked = np.unique(context * len(names) + word, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(names))
+        self.count = np.bincount(self.asked, trained, minlength=len(pairs)).astype(np.int64)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, values, minlength=len(self.names)).astype(np.int64)
+
+    def sweeps(self, parent: np.ndarray, discount: float, number: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Reseat every word in every context; gives the tables and each pair's weight of drawing from the parent."""
+        draw, tables = np.random.default_rng(seed), (self.count > 0).astype(np.int64)
+
+        def fresh() -> np.ndarray:
+            return (STRENGTH + discount * np.bincount(self.context, tables))[self.context] * parent[self.word]
+
+        for _ in range(number):
+            tables = seat(self.count, fresh(), discount, draw)
+            yield tables, fresh()
+
+    def log_chances(self, parent: np.ndarray, discount: float, sweeps: int, seed: int) -> np.ndarray:
+        """log10 of each pair's predictive probability, averaged over the sweeps after the first."""
+        everyone = (np.bincount(self.context, self.count) + STRENGTH)[self.context]
+        chance = np.zeros(len(self.count))
+        for n, (tables, fresh) in enumerate(self.sweeps(parent, discount, sweeps + 1, seed)):
+            if n:
+                chance += (self.count - discount * tables + fresh) / everyone
+        return np.log10(chance / sweeps)
 
 
 def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 3,
@@ -191,15 +165,18 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         def packed() -> pa.RecordBatch:
             ids, texts, train = (pa.concat_arrays([h.column(c) for h in held]) for c in range(3))
             block = Block.of(texts.to_pylist(), train.to_numpy(zero_copy_only=False).astype(bool), slices)
-            owner = (block.words % np.uint64(slices)).astype(np.int64)
+            owner = (block.contexts % np.uint64(slices)).astype(np.int64)
             cuts = np.searchsorted(owner, np.arange(slices + 1))
             some = np.flatnonzero(np.diff(cuts))
-            rows = [(n, _pack(block.words[a:b]), _pack(block.contexts[a:b]), _pack(block.trained[a:b]))
-                    for n, a, b in zip(some.tolist(), cuts[some].tolist(), cuts[some + 1].tolist())]
+            rows = []
+            for n, a, b in zip(some.tolist(), cuts[some].tolist(), cuts[some + 1].tolist()):
+                names, word = np.unique(block.words[a:b], return_inverse=True)
+                rows.append((n, _pack(block.contexts[a:b]), _pack(names), _pack(word.astype("<u4")),
+                             _pack(block.trained[a:b])))
             first = np.cumsum(block.lengths) - block.lengths
             steps = np.diff(block.tokens, prepend=np.int32(0)).astype(np.int32)
             steps[first] = block.tokens[first]
-            columns = list(zip(*rows, (-1, None, None, None)))
+            columns = list(zip(*rows, (-1, None, None, None, None)))
             empty = [None] * len(rows)
             return pa.RecordBatch.from_arrays(
                 [pa.array([(part << 32) + number] * (len(rows) + 1), pa.int64()), pa.array(columns[0], pa.int32()),
@@ -207,7 +184,7 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
                  pa.array(empty + [ids.to_pylist()], pa.list_(ids.type)),
                  pa.array(empty + [block.lengths.tolist()], pa.list_(pa.int64())),
                  pa.array(empty + [_pack(steps)], pa.binary())],
-                ["block", "slice", "words", "contexts", "trained", "ids", "lengths", "tokens"])
+                ["block", "slice", "contexts", "names", "words", "trained", "ids", "lengths", "tokens"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -220,40 +197,96 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
             yield packed()
 
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(is_training, F.lit(False)).alias("train"))
-     .mapInArrow(reduce_blocks, f"block long, slice int, words binary, contexts binary, trained binary, ids array<{kind}>, "
-                                "lengths array<long>, tokens binary").write.parquet(folder))
-    blocks = spark.read.parquet(folder)
-    pairs = blocks.where("slice >= 0").select("block", "slice", "words", "contexts", "trained")
+     .mapInArrow(reduce_blocks, f"block long, slice int, contexts binary, names binary, words binary, trained binary, "
+                                f"ids array<{kind}>, lengths array<long>, tokens binary").write.parquet(f"{folder}/blocks"))
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    pairs = blocks.where("slice >= 0").select("block", "slice", "contexts", "names", "words", "trained")
 
     def slice_of(rows: pd.DataFrame) -> Slice:
-        return Slice(*(np.concatenate([_unpack(v, t) for v in rows[c]])
-                       for c, t in (("words", "<u8"), ("contexts", "u1"), ("trained", "<u4"))))
-
-    def burn_in(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_slice_totals(slice_of(rows), slices, sweeps, int(rows["slice"].iloc[0]))])
-
-    sums = pairs.groupBy("slice").applyInPandas(
-        burn_in, "customers array<double>, tables array<double>, root_tables double, types long, once long, twice long")
-    total = sums.agg(*[F.sum(F.col("customers")[i]).alias(f"c{i}") for i in range(CONTEXTS)],
-                     *[F.sum(F.col("tables")[i]).alias(f"t{i}") for i in range(CONTEXTS)],
-                     *[F.sum(c).alias(c) for c in ("root_tables", "types", "once", "twice")]).first().asDict()
-    total = {k: v or 0 for k, v in total.items()}
-    totals = Totals(np.array([total[f"c{i}"] for i in range(CONTEXTS)]), np.array([total[f"t{i}"] for i in range(CONTEXTS)]),
-                    total["root_tables"], total["types"],
-                    float(np.clip(total["once"] / max(total["once"] + 2 * total["twice"], 1), 0.1, 0.95)))
-    trained = int(totals.customers.sum())
-
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
+        words = [_unpack(names, "<u8")[_unpack(word, "<u4")] for names, word in zip(rows["names"], rows["words"])]
+        contexts, trained = (np.concatenate([_unpack(v, t) for v in rows[c]]) for c, t in (("contexts", "<u8"), ("trained", "<u4")))
+        return Slice(contexts, np.concatenate(words), trained, slices)
+
+    def by_home(part: Slice, number: int, **values: np.ndarray) -> pd.DataFrame:
+        """What a slice has to say of its words, a row for each place where words are added up."""
+        cuts = np.searchsorted(part.home, np.arange(slices + 1))
+        some = np.flatnonzero(np.diff(cuts))
+        spans = list(zip(cuts[some].tolist(), cuts[some + 1].tolist()))
+        return pd.DataFrame({"home": some, "slice": number, "names": [_pack(part.names[a:b]) for a, b in spans]}
+                            | {k: [_pack(v.astype("<i8")[a:b]) for a, b in spans] for k, v in values.items()})
+
+    def first_tables(rows: pd.DataFrame) -> pd.DataFrame:
         part = slice_of(rows)
-        logs = _slice_log_chances(part, totals, sweeps, int(rows["slice"].iloc[0]))[part.asked].astype("<f4")
-        counts = part.word_count[part.word][part.asked].astype("<u8")
-        ends = np.cumsum([len(_unpack(v, "u1")) for v in rows["contexts"]])
-        cuts = list(zip([0, *ends[:-1].tolist()], ends.tolist()))
+        said = by_home(part, int(rows["slice"].iloc[0]), customers=part.per_word(part.count),
+                       arrived=part.per_word(part.count > 0))
+        first = np.arange(len(said)) == 0
+        return said.assign(once=first * (part.count == 1).sum(), twice=first * (part.count == 2).sum())
+
+    def add_words(said: DataFrame, name: str, totals: Totals | None) -> tuple[DataFrame, tuple]:
+        """Add up what slices say of each word, seat the shared parent, and address the sums to those that asked."""
+        def seated(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("slice")
+            asked = [_unpack(v, "<u8") for v in rows["names"]]
+            names, word = np.unique(np.concatenate(asked), return_inverse=True)
+            customers, arrived = (np.bincount(word, np.concatenate([_unpack(v, "<i8") for v in rows[c]])).astype(np.int64)
+                                  for c in ("customers", "arrived"))
+            tables = (arrived > 0).astype(np.int64)
+            if totals:
+                draw = np.random.default_rng(int(rows["home"].iloc[0]))
+                tables = seat(arrived, np.full(len(names), totals.opening()), totals.discount, draw)
+            ends = np.cumsum([len(a) for a in asked]).tolist()
+            told = {"home": rows["home"], "slice": rows["slice"]} | {
+                k: [_pack(v[word[a:b]].astype("<i8")) for a, b in zip([0, *ends[:-1]], ends)]
+                for k, v in (("customers", customers), ("arrived", arrived), ("tables", tables))}
+            first = np.arange(len(rows)) == 0
+            return pd.DataFrame(told).assign(
+                all_customers=first * customers.sum(), all_arrived=first * arrived.sum(), all_tables=first * tables.sum(),
+                types=first * (customers > 0).sum())
+
+        (said.groupBy("home").applyInPandas(
+            seated, "home int, slice int, customers binary, arrived binary, tables binary, all_customers long, "
+                    "all_arrived long, all_tables long, types long").write.parquet(f"{folder}/{name}"))
+        told = spark.read.parquet(f"{folder}/{name}")
+        sums = told.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("all_customers", "all_arrived", "all_tables", "types")])
+        return told.select("home", "slice", "customers", "arrived", "tables"), tuple(sums.first())
+
+    def known(told: pd.DataFrame) -> list[np.ndarray]:
+        """Customers, arrivals and tables of a slice's words, in its order."""
+        told = told.sort_values("home")
+        return [np.concatenate([_unpack(v, "<i8") for v in told[c]]) for c in ("customers", "arrived", "tables")]
+
+    said_schema = "home int, slice int, names binary, customers binary, arrived binary"
+    (pairs.groupBy("slice").applyInPandas(first_tables, f"{said_schema}, once long, twice long")
+     .write.parquet(f"{folder}/first"))
+    said = spark.read.parquet(f"{folder}/first")
+    once, twice = (n or 0 for n in said.agg(F.sum("once"), F.sum("twice")).first())
+    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
+    told, sums = add_words(said, "start", None)
+    start = Totals(*sums, discount)
+
+    def reseat(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        part, (_, arrived, tables) = slice_of(rows), known(told)
+        number = int(rows["slice"].iloc[0])
+        *_, (seats, _) = part.sweeps(start.parent(arrived, tables), discount, sweeps, number)
+        return by_home(part, number, customers=part.per_word(part.count), arrived=part.per_word(seats))
+
+    told, sums = add_words(pairs.groupBy("slice").cogroup(told.groupBy("slice")).applyInPandas(reseat, said_schema),
+                           "seated", start)
+    totals = Totals(*sums, discount)
+    trained = totals.customers
+
+    def answer(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block")
+        part, (customers, arrived, tables) = slice_of(rows), known(told)
+        logs = part.log_chances(totals.parent(arrived, tables), discount, sweeps, int(rows["slice"].iloc[0]))
+        logs, counts = logs[part.asked].astype("<f4"), customers[part.word][part.asked].astype("<u8")
+        ends = np.cumsum([len(_unpack(v, "<u4")) for v in rows["trained"]]).tolist()
+        cuts = list(zip([0, *ends[:-1]], ends))
         return pd.DataFrame({"block": rows["block"], "slice": rows["slice"], "logs": [_pack(logs[a:b]) for a, b in cuts],
                              "counts": [_pack(counts[a:b]) for a, b in cuts]})
 
-    answers = pairs.groupBy("slice").applyInPandas(answer, "block long, slice int, logs binary, counts binary")
+    answers = pairs.groupBy("slice").cogroup(told.groupBy("slice")).applyInPandas(
+        answer, "block long, slice int, logs binary, counts binary")
 
     def add_up(asked: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         answered = answered.sort_values("slice")

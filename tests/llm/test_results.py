@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orrery.llm import code_search, outliers, packing, queries, simhash
+from orrery.llm import code_search, outliers, packing, pitman_yor, queries, simhash
 from orrery.llm.bit_slices import group_components, unite
 from orrery.llm.byte_bpe import PATTERN, ByteBpe, parse_ranks
 from orrery.llm.text import SEPARATORS
@@ -194,6 +194,16 @@ def test_perplexity_counts_and_gain(spark, sf01, documents):
     assert held.score.sum() > held.base_score.sum()
 
 
+def test_any_preceding_word_tells_what_follows(spark):
+    pairs = [("granite", "quarry"), ("velvet", "curtain"), ("гранит", "карьер"), ("бархат", "занавес")]
+    rows = [(n, " ".join(pairs[n % 4])) for n in range(400)]
+    rows += [(1000 + n, f"{pairs[n][0]} {pairs[n ^ 1][1]}") for n in range(4)] + [(2000 + n, " ".join(pairs[n])) for n in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    for n in range(4):  # the same words are all as frequent, so only the pairing can tell
+        assert score[2000 + n] > score[1000 + n] + 1
+
+
 def test_packing_keeps_every_word_and_every_limit(spark, sf01, documents):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     text = F.col("text")
