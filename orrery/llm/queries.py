@@ -85,7 +85,6 @@ def document_byte_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
 
 
 def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words, copies of a text kept apart."""
-    text = F.col("text")
-    return packing.pack_sequences(read(spark, sf_dir, "documents"), packing.word_count(text),
-                                  packing.same_text_cluster(text))
+    """All documents packed into sequences of 2,048 words, near copies kept apart."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text", packing.word_count(F.col("text")).alias("size"))
+    return packing.pack_sequences(simhash.near_copy_clusters(docs), F.col("size"), F.col("cluster"))

@@ -42,14 +42,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """Id and ``fp``, the fingerprint as a signed 64-bit number."""
+def fingerprint_column(text: Column, shingle: int = 3) -> Column:
+    """Fingerprint of a text as a signed 64-bit number."""
     @F.pandas_udf("long")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(id_col, code(F.col(text_col)).alias("fp"))
+    return code(text)
 
 
 def _block_pairs(fp: Column) -> Column:
@@ -121,6 +121,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def _named(nodes: DataFrame, radius: int, max_group: int) -> DataFrame:
+    """``component_id`` of each distinct fingerprint of ``nodes`` (node, fp): the smallest node reachable."""
+    components = connected_components(_links(nodes, radius, max_group))
+    return nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+
+
+def near_copy_clusters(docs: DataFrame, text_col: str = "text", radius: int = MAX_RADIUS, max_group: int = 4096) -> DataFrame:
+    """Every row of ``docs`` with ``cluster``, a number that near copies share, in place of the text.
+
+    Near copies are those of ``find_near_copies``; rows are told apart by their text alone, so ids may repeat or be null.
+    """
+    coded = reliable_checkpoint(docs.withColumn("fp", fingerprint_column(F.col(text_col))).drop(text_col))
+    nodes = reliable_checkpoint(coded.select(F.col("fp").alias("node"), "fp").distinct())
+    return coded.join(_named(nodes, radius, max_group), "fp").drop("fp").withColumnRenamed("component_id", "cluster")
+
+
 def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      radius: int = 3, max_group: int = 4096) -> DataFrame:
     """One row per document: id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable.
@@ -130,9 +146,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be from 0 to {MAX_RADIUS}")
-    coded = reliable_checkpoint(fingerprints(docs, id_col, text_col, shingle))
+    coded = reliable_checkpoint(docs.select(id_col, fingerprint_column(F.col(text_col), shingle).alias("fp")))
     nodes = reliable_checkpoint(coded.groupBy("fp").agg(F.min(id_col).cast("long").alias("node")))
-    components = connected_components(_links(nodes, radius, max_group))
-    named = nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return coded.join(named, "fp").select(
+    return coded.join(_named(nodes, radius, max_group), "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -217,6 +217,18 @@ def test_packing_keeps_every_word_and_every_limit(spark, sf01, documents):
         assert Counter(documents.source[i] for i in rows.doc_id).most_common(1)[0][1] <= 2
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch_dir):
+    text = [f"word{n}" for n in range(150)]  # made up for the test: each copy has one other word
+    rows = [(n, " ".join([*text[:n * 7], f"edit{n}", *text[n * 7 + 1:]]), f"source{n}") for n in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/edited/documents.parquet")
+    group = {r["doc_id"]: r["component_id"] for r in simhash.find_near_copies(docs).collect()}
+    assert len(set(group.values())) < len(group)
+    held = queries.document_sequences(spark, f"{scratch_dir}/edited").toPandas()
+    assert sorted(held.doc_id) == sorted(group)
+    assert not held.assign(group=held.doc_id.map(group)).duplicated(["sequence_id", "group"]).any()
+
+
 def test_tightest_compatible_sequence_is_chosen():
     draw, held = np.random.default_rng(1), packing.OpenSequences(100, 2)
     inside = defaultdict(list)
