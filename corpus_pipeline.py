@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import language_id, outliers, packing, simhash
+from orrery.llm.queries import tokenizer_file
+from orrery.llm.token_ids import token_count
 from orrery.session import checkpoint_root
 
 
@@ -33,9 +35,10 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts what is left into training sequences."""
+    """Puts what is left into training sequences of 2,048 tokens."""
     text = F.col("text")
-    return packing.pack_sequences(docs, packing.word_count(text), packing.same_text_cluster(text))
+    return packing.pack_sequences(docs, token_count(text, tokenizer_file("word_bpe_49k.json").decode("utf-8")),
+                                  packing.same_text_cluster(text))
 
 
 STAGES = [("quality rules", quality_rules), ("language ID", language), ("SimHash near-dedup", near_copies),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orrery.llm import (byte_bpe, code_search, language_id, outliers, packing, pitman_yor, ranking, simhash, toxicity,
                         wavelet)
 from orrery.llm.text import read, remainder
+from orrery.llm.token_ids import token_count
 from orrery.session import checkpoint_root
 
 
@@ -19,7 +20,8 @@ def _labels(spark: SparkSession, sf_dir: str, modulus: int, held_out: int) -> Da
     return read(spark, sf_dir, "labels").where(remainder("doc_id", modulus) != held_out)
 
 
-def _tokenizer_file(name: str, folder: str | None) -> bytes:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file in ``folder`` or else in the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -48,7 +50,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token-id shards and read them back: place, length and checksum of each."""
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
-    tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode("utf-8")
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode("utf-8")
     wavelet.write_token_files(read(spark, sf_dir, "documents"), tokenizer, path)
     return wavelet.read_token_files(spark, path)
 
@@ -80,11 +82,12 @@ def document_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_byte_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level tokens of every document, as hashes of the ids and of the text decoded from them."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     return byte_bpe.encode_round_trip(read(spark, sf_dir, "documents"), ranks)
 
 
-def document_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words, near copies kept apart."""
-    docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text", packing.word_count(F.col("text")).alias("size"))
+def document_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, near copies kept apart."""
+    size = token_count(F.col("text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode("utf-8"))
+    docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text", size.alias("size"))
     return packing.pack_sequences(simhash.near_copy_clusters(docs), F.col("size"), F.col("cluster"))

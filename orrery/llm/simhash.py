@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -44,10 +43,9 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def fingerprint_column(text: Column, shingle: int = 3) -> Column:
     """Fingerprint of a text as a signed 64-bit number."""
-    @F.pandas_udf("long")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def code(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64).view(np.int64))
 
     return code(text)
 

@@ -7,6 +7,8 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _ENCODERS: dict[int, "ChunkEncoder"] = {}
 
@@ -54,18 +56,40 @@ class ChunkEncoder:
             for word, start, end in zip(group, [0, *[e + 1 for e in ends]], [*ends, len(ids)]):
                 self.cache[word] = data[start * size:end * size]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some whole texts, end to end, and the number of each; no special tokens, none for a null."""
+    def _chunks(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of the distinct chunks of some texts, which of them follow each other, and where each text starts."""
         chunks = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = chunks.flatten().dictionary_encode()
         distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.cache) > self.max_cached:
             self.cache = {"": b""}
         self._learn([w for w in distinct if w not in self.cache])
-        own = [self.cache[w] for w in distinct]
-        sizes = np.array([len(ids) for ids in own], np.int64) // np.dtype(self.dtype).itemsize
+        return [self.cache[w] for w in distinct], which, np.asarray(chunks.offsets) - chunks.offsets[0].as_py()
+
+    def _sizes(self, own: list[bytes]) -> np.ndarray:
+        return np.array([len(ids) for ids in own], np.int64) // np.dtype(self.dtype).itemsize
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text."""
+        own, which, lists = self._chunks(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(self._sizes(own)[which])])[lists])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some whole texts, end to end, and the number of each; no special tokens, none for a null."""
+        own, which, lists = self._chunks(texts)
+        sizes = self._sizes(own)
         starts, counts = np.cumsum(sizes) - sizes, sizes[which]
         before = np.concatenate([[0], np.cumsum(counts)])
         places = np.repeat(starts[which] - before[:-1], counts) + np.arange(before[-1])
-        lists = np.asarray(chunks.offsets) - chunks.offsets[0].as_py()
         return np.frombuffer(b"".join(own), self.dtype)[places], np.diff(before[lists])
+
+
+def token_count(text: Column, definition: str) -> Column:
+    """Number of tokens of a text, without special ones; a null text has none."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = ChunkEncoder.shared(definition)
+        parts = [encoder.count(texts.slice(at, 1000)) for at in range(0, len(texts), 1000)]  # few chunks in memory at once
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
+
+    return count(text)

@@ -229,6 +229,20 @@ def test_near_copies_never_share_a_sequence(spark, scratch_dir):
     assert not held.assign(group=held.doc_id.map(group)).duplicated(["sequence_id", "group"]).any()
 
 
+def test_sequences_are_measured_in_tokens(spark, scratch_dir, documents):
+    import corpus_pipeline
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    texts = [*documents.text[:100], "語言模型" * 2000, "", None]  # made up for the test: a long text without blanks
+    docs = spark.createDataFrame([(n, t, f"source{n}") for n, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/tokens/documents.parquet")
+    sizes = {n: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for n, t in enumerate(texts)}
+    for found in (queries.document_sequences(spark, f"{scratch_dir}/tokens"), corpus_pipeline.packed_sequences(spark, docs, "")):
+        found = found.toPandas()
+        assert found.groupby("doc_id").length.sum().to_dict() == sizes
+        assert found.groupby("sequence_id").length.sum().max() <= 2048 and (found.doc_id == 100).sum() > 1
+
+
 def test_tightest_compatible_sequence_is_chosen():
     draw, held = np.random.default_rng(1), packing.OpenSequences(100, 2)
     inside = defaultdict(list)
