@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import (byte_bpe, code_search, language_id, outliers, packing, pitman_yor, ranking, simhash, toxicity,
-                        wavelet)
+                        vector_codes, wavelet)
 from orrery.llm.text import read, remainder
 from orrery.llm.token_ids import token_count
 from orrery.session import checkpoint_root
@@ -91,3 +91,8 @@ def document_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
     size = token_count(F.col("text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode("utf-8"))
     docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text", size.alias("size"))
     return packing.pack_sequences(simhash.near_copy_clusters(docs), F.col("size"), F.col("cluster"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors as 16 bytes each, with the error of every code and its sum per label."""
+    return vector_codes.compress(read(spark, sf_dir, "embeddings"), F.col("label"))
