@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm import (byte_bpe, code_search, language_id, outliers, packing, pitman_yor, ranking, simhash, toxicity,
-                        vector_codes, wavelet)
+from orrery.llm import (byte_bpe, code_search, language_id, outliers, packing, personal_data, pitman_yor, ranking,
+                        simhash, toxicity, vector_codes, wavelet)
 from orrery.llm.text import read, remainder
 from orrery.llm.token_ids import token_count
 from orrery.session import checkpoint_root
@@ -96,3 +96,14 @@ def document_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | No
 def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All vectors as 16 bytes each, with the error of every code and its sum per label."""
     return vector_codes.compress(read(spark, sf_dir, "embeddings"), F.col("label"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document; counts and checksum are of the strict ones."""
+    found = personal_data.find_personal_data(read(spark, sf_dir, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in personal_data.KINDS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{kind}") for kind, others in zip(personal_data.KINDS, counts)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(strict), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
