@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orrery.functions import unit_hash
 from orrery.operators.copurchase import mirror
 from orrery.operators.indexing import dense_index, global_row_number, top_k_per_group
+from orrery.operators.tiles import column_products
 from orrery.sources import catalog, ratings as rsrc
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table
@@ -221,19 +222,11 @@ def validate_tiles(tiles: DataFrame, block: int, entries: DataFrame) -> None:
 def item_cooccurrence_gram(spark: SparkSession, base_dir: str) -> DataFrame:
     """``G = Aᵀ A`` over current ratings, as ``(item_a, item_b, value)`` for co-rated pairs.
 
-    The self-join on user emits one product per unordered co-rated pair of a user, and
-    the symmetric half is added after the sums; the aggregation combines them map-side, and adaptive execution splits users whose
-    join partition is skewed. The current-rating table feeds both sides, so it is
-    checkpointed once: the event aggregation is not repeated, and a lost executor
-    during the pair join recomputes from the checkpoint instead of the raw events.
+    Users with many ratings are multiplied as tiles of items, so they make no row per pair of their items.
     """
-    from orrery.session import reliable_checkpoint
-    cur = reliable_checkpoint(current_matrix(spark, base_dir))
-    a = cur.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("ra"))
-    b = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("rb"))
-    half = (a.join(b, "user_id").where("item_a <= item_b").groupBy("item_a", "item_b")
-            .agg(F.sum(F.col("ra") * F.col("rb")).alias("value")))
-    return mirror(half, "item_a", "item_b")
+    cur = current_matrix(spark, base_dir)
+    half = column_products(cur.select(F.col("user_id").alias("row"), F.col("item_id").alias("col"), F.col("rating").alias("value")))
+    return mirror(half.withColumnsRenamed({"a": "item_a", "b": "item_b"}), "item_a", "item_b")
 
 
 def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
