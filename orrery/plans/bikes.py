@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
                                    LinearRegression, RandomForestRegressor)
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions import unit_hash
 from orrery.operators.evaluation import regression_metrics
+from orrery.operators.models import gradient_descent, mean_loss
 from orrery.operators.stats import correlation_matrix
 from orrery.operators.tuning import run_concurrently
+from orrery.session import checkpoint_root
 from orrery.sources import bikes as bsrc
 from orrery.sources.readers import read_libsvm
 from orrery.sources.tables import read_table
 from orrery.sources.writers import save_table
 
+#: An hour with more hires than this is busy.
+BUSY_HIRES = 50
+#: Largest value of each hire feature, which brings them all to 0..1.
+FEATURE_RANGES = [4, 1, 12, 23, 1, 6, 1, 4, 1, 1, 1, 1]
+
+
 def load_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return bsrc.split_ingest(read_table(spark, base_dir, "bike_hours"))[0]
 
@@ -208,3 +219,35 @@ def run_regression(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
     if model not in jobs:
         raise ValueError(f"unknown regression model {model!r}")
     return jobs[model](spark, base_dir)
+
+
+def busy_hour_refresh(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep a classifier of busy hours current: score each month's new records, then train on with them.
+
+    Months are those in which records arrived. ``loss_before`` tells how well the weights of earlier months fit the new
+    one. Each month's row is written to ``state_dir`` before the next month starts; a run on a folder that holds months
+    already takes up the weights of the last one and goes on after it. The default is a new folder for each call.
+    """
+    hours = bsrc.distinct_hours(read_table(spark, base_dir, "bike_hours")).where(bsrc.usable_condition())
+    scaled = [F.col(name).cast("double") / most for name, most in zip(bsrc.BIKE_FEATURES, FEATURE_RANGES)]
+    hours = hours.select("instant", F.trunc("loaded_at", "month").alias("month"), F.array(F.lit(1.0), *scaled).alias("x"),
+                         (F.col("cnt") > BUSY_HIRES).cast("int").alias("busy"))
+    state = state_dir or f"{checkpoint_root(spark)}/busy-hours-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/hours-by-month-{uuid.uuid4().hex}"
+    hours.repartition("month", F.pmod("instant", F.lit(8))).write.partitionBy("month").parquet(folder)
+    hours = spark.read.parquet(folder)
+    schema = "month date, n_hours long, loss_before double, weights array<double>"
+    try:
+        last = spark.read.schema(schema).parquet(state).orderBy(F.desc("month")).first()
+    except AnalysisException:  # nothing is saved yet
+        last = None
+    done, weights = (last["month"], last["weights"]) if last else (None, [0.0] * (len(FEATURE_RANGES) + 1))
+    for month in sorted(r["month"] for r in hours.select("month").distinct().collect()):
+        if done and month <= done:
+            continue
+        arrived = hours.where(F.col("month") == F.lit(month))
+        count, loss = mean_loss(arrived, "x", "busy", weights)
+        weights = gradient_descent(arrived, "x", "busy", len(weights), steps=10, tol=None, start=weights,
+                                   batch_key="instant", batch_share=0.5).weights
+        spark.createDataFrame([(month, count, loss, weights)], schema).coalesce(1).write.mode("append").parquet(state)
+    return spark.read.schema(schema).parquet(state)

@@ -14,7 +14,6 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from orrery.operators import evaluation as ev
 from orrery.operators import features as fe
 from orrery.operators.tuning import run_concurrently
 from orrery.operators.models import gradient_descent, margin_expr, probability_of_one
+from orrery.operators.stats import chi2_independence
 from orrery.session import checkpoint_root
 from orrery.sources import pages as psrc
 from orrery.sources.tables import read_table
@@ -106,13 +106,8 @@ def page_category_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_label_independence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson chi-square independence test of category against label over labelled pages."""
     lab = load_labelled(spark, base_dir)
-    idx = fe.index_by_frequency(lab, "alchemy_category", "ci")
-    vec = idx.select(array_to_vector(F.array(F.col("ci").cast("double"))).alias("f"),
-                     F.col("label").cast("double").alias("y"))
-    res = ChiSquareTest.test(vec, "f", "y", flatten=True)
-    n = lab.count()
-    return res.select(F.col("statistic").cast("double"), F.col("degreesOfFreedom").cast("int").alias("dof"),
-                      F.col("pValue").alias("p_value"), F.lit(n).cast("long").alias("n_pages"))
+    tested = chi2_independence(lab, ["alchemy_category"], "label")
+    return tested.select("statistic", "dof", "p_value", F.lit(lab.count()).cast("long").alias("n_pages"))
 
 
 def feature_sets(lab: DataFrame) -> DataFrame:
