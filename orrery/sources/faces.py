@@ -1,21 +1,25 @@
 """Face image files decoded into fixed-size grey pixel vectors.
 
 Files that lie in a folder tree are decoded by Spark's image source, which reads
-BMP, PNG, JPEG and GIF. Pictures that are held in a table column are uncompressed
-24-bit BMP and decoded in NumPy over Arrow batches (``mapInPandas``), one task per
-input partition. What does not decode (text files, truncated pictures) is
-quarantined with its path.
+BMP, PNG, JPEG and GIF. Of pictures that are held in a table column, uncompressed
+24-bit BMP is decoded in NumPy over Arrow batches (``mapInPandas``); those in other
+formats are laid out as files for the image source first. What does not decode
+(text files, truncated pictures) is quarantined with its path.
 """
 
 from __future__ import annotations
 
 import struct
+import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.session import checkpoint_root, reliable_checkpoint
+
 SIZE = 50
 # ITU-R BT.601 luma weights for the blue, green and red channels (BMP stores BGR).
 GREY_WEIGHTS_BGR = (0.114, 0.587, 0.299)
@@ -76,12 +80,51 @@ def _decode_batches(batches):
         yield pd.DataFrame(out)
 
 
+def needs_image_source(content: str) -> Column:
+    """Does the column hold a picture that isn't an uncompressed 24-bit BMP, going by its first bytes?"""
+    start = F.hex(F.substring(content, 1, 34))
+    plain_bitmap = F.substring(start, 57, 12) == "180000000000"  # 24 bits a pixel, no compression
+    other_bitmap = start.startswith("424D") & (F.length(start) == 68) & ~plain_bitmap
+    return F.coalesce(start.rlike("^(89504E47|FFD8FF|47494638)") | other_bitmap, F.lit(False))  # PNG, JPEG, GIF
+
+
 def split_images(face_images: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return ``(images, quarantine)``: decoded pictures and the files that do not decode."""
-    decoded = face_images.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    """Return ``(images, quarantine)``: decoded pictures and the files that do not decode.
+
+    ``face_images`` has a unique ``path`` and ``content``, the bytes of the file.
+    """
+    other = needs_image_source("content")
+    decoded = face_images.where(~other).select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
     images = decoded.where("ok").select("path", "person", "width", "height", "pixels")
     quarantine = decoded.where(~F.col("ok")).select("path", "reason")
-    return images, quarantine
+    others = face_images.where(other).select("path", "content")
+    if others.isEmpty():
+        return images, quarantine
+    found, lost = _decode_as_files(others)
+    return images.unionByName(found), quarantine.unionByName(lost)
+
+
+def _decode_as_files(pictures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write each picture to a file named by the hash of its path, and read the folder with the image source."""
+    folder = f"{checkpoint_root(pictures.sparkSession)}/pictures-{uuid.uuid4().hex}"
+    name = F.sha2("path", 256).alias("name")
+
+    def write(batches):
+        target, root = fs.FileSystem.from_uri(folder)
+        target.create_dir(root, recursive=True)
+        for batch in batches:
+            for file, content in zip(batch["name"], batch["content"]):
+                with target.open_output_stream(f"{root}/{file}") as out:
+                    out.write(content)
+            yield batch[["path", "name"]]
+
+    written = reliable_checkpoint(pictures.select("path", name, "content").mapInPandas(write, "path string, name string"))
+    images, _ = read_picture_files(pictures.sparkSession, folder)
+    images = reliable_checkpoint(images.withColumn("name", F.substring_index("path", "/", -1)).drop("path"))
+    person = F.try_element_at(F.split(F.rtrim("path", F.lit("/")), "/"), F.lit(-2)).alias("person")
+    found = written.join(images, "name").select("path", person, "width", "height", "pixels")
+    lost = written.join(images, "name", "left_anti").select("path", F.lit("no readable picture").alias("reason"))
+    return found, lost
 
 
 def _grey_batches(batches):

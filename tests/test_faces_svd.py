@@ -31,6 +31,36 @@ def test_uniform_grey_and_quarantine(spark):
     assert sorted(r["path"] for r in quarantine.collect()) == ["/data/faces/p1/notes.txt", "/data/faces/p2/cut.bmp"]
 
 
+def _encoded(spark, kind, width, height):
+    """A made-up picture for the test, written by Java: grey 120 on the left and 40 on the right."""
+    java = spark._jvm.java
+    picture = java.awt.image.BufferedImage(width, height, java.awt.image.BufferedImage.TYPE_INT_RGB)
+    pen = picture.createGraphics()
+    for left, grey in ((0, 120), (width // 2, 40)):
+        pen.setColor(java.awt.Color(grey, grey, grey))
+        pen.fillRect(left, 0, width, height)
+    out = java.io.ByteArrayOutputStream()
+    assert spark._jvm.javax.imageio.ImageIO.write(picture, kind, out)
+    return bytes(out.toByteArray())
+
+
+def test_pictures_of_other_formats_in_a_column(spark):
+    kinds = ["png", "jpg", "gif", "bmp"]
+    rows = [(f"/data/a b/{kind}", _encoded(spark, kind, 64, 40)) for kind in kinds]
+    grey_bitmap = bytearray(_bmp(44, 61, (90, 90, 90)))
+    grey_bitmap[28] = 7  # no such number of bits
+    broken = [("/x/cut", rows[0][1][:60]), ("/x/cut.jpg", rows[1][1][:40]), ("/x/odd.bmp", bytes(grey_bitmap)), ("/x/none", None),
+              ("/x/empty", b"")]
+    images, quarantine = fsrc.split_images(spark.createDataFrame(rows + broken, "path string, content binary"))
+    found = {r["path"]: r for r in images.collect()}
+    assert set(found) == {path for path, _ in rows}
+    for picture in found.values():
+        pixels = np.array(picture["pixels"]).reshape(50, 50)
+        assert picture["person"] == "a b" and (picture["width"], picture["height"]) == (64, 40)
+        assert np.abs(pixels[:, :20] - 120).max() <= 3 and np.abs(pixels[:, 30:] - 40).max() <= 3
+    assert sorted(r["path"] for r in quarantine.collect()) == sorted(path for path, _ in broken)
+
+
 def test_face_decompositions(spark, sf01):
     codes = FA.eigenfaces(spark, sf01).toPandas()
     c = np.array(codes["code"].tolist())
