@@ -125,6 +125,10 @@ def _named(nodes: DataFrame, radius: int, max_group: int) -> DataFrame:
     return nodes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
 
 
+#: From here on, numbers stand for fingerprints that occur without any id.
+NO_ID = 2 ** 62
+
+
 def near_copy_clusters(docs: DataFrame, text_col: str = "text", radius: int = MAX_RADIUS, max_group: int = 4096) -> DataFrame:
     """Every row of ``docs`` with ``cluster``, a number that near copies share, in place of the text.
 
@@ -140,11 +144,14 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per document: id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable.
 
     Documents are linked when their fingerprints differ in at most ``radius`` (up to 3) bits; equal texts always are.
-    Null, empty and blank texts share fingerprint 0. Ids are integers; rows with equal ids stay separate rows.
+    Null, empty and blank texts share fingerprint 0. Ids are integers below 2**62; rows with equal ids stay separate rows.
+    Rows without an id link others like any; ``component_id`` is null if no row reachable has an id.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be from 0 to {MAX_RADIUS}")
     coded = reliable_checkpoint(docs.select(id_col, fingerprint_column(F.col(text_col), shingle).alias("fp")))
-    nodes = reliable_checkpoint(coded.groupBy("fp").agg(F.min(id_col).cast("long").alias("node")))
+    no_id = F.lit(NO_ID) + F.pmod(F.xxhash64("fp"), F.lit(NO_ID))
+    nodes = reliable_checkpoint(coded.groupBy("fp").agg(F.coalesce(F.min(id_col).cast("long"), no_id).alias("node")))
     return coded.join(_named(nodes, radius, max_group), "fp").select(
-        id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("component_id") < NO_ID, F.col("component_id")).alias("component_id"))

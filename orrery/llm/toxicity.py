@@ -68,37 +68,39 @@ class PassageModel:
         """All maximal-scoring segments as (start, end, score), in one pass over the positive tokens.
 
         Each candidate keeps the running total before and after it; a new one is merged with the nearest earlier
-        candidate that starts lower for as long as that one ends lower too.
+        candidate that starts lower for as long as that one ends lower too. Each also keeps which earlier one that was:
+        those in between start higher and need no second look, so the scan takes linear time.
         """
         total = np.concatenate([[0.0], np.cumsum(scores)])
-        found: list[tuple[int, int, float, float]] = []
+        found: list[tuple[int, int, float, float, int]] = []
         for i in np.flatnonzero(scores > 0).tolist():
-            start, left, right = i, total[i], total[i + 1]
+            start, left, right, j = i, total[i], total[i + 1], len(found) - 1
             while True:
-                j = len(found) - 1
                 while j >= 0 and found[j][2] >= left:
-                    j -= 1
+                    j = found[j][4]
                 if j < 0 or found[j][3] >= right:
-                    found.append((start, i + 1, left, right))
+                    found.append((start, i + 1, left, right, j))
                     break
-                start, left = found[j][0], found[j][2]
+                start, _, left, _, lower = found[j]
                 del found[j:]
-        return [(a, b, float(right - left)) for a, b, left, right in found]
+                j = lower
+        return [(a, b, float(right - left)) for a, b, left, right, _ in found]
 
     def _calibrate(self, clean: list, bad: list) -> None:
         """Extreme-value decay and offset from clean texts by moments, then the chance of a toxic label."""
-        def best(texts: list) -> tuple[np.ndarray, np.ndarray]:
+        def searched(texts: list) -> list[tuple[list, int]]:
             rows = [self.scores(t) for t in texts]
-            return (np.array([max((p[2] for p in self.passages(r)), default=0.0) for r in rows]),
-                    np.array([max(len(r), 1) for r in rows], float))
+            return [(self.passages(r), max(len(r), 1)) for r in rows]
 
         self.decay, self.offset, self.slope, self.bias = 1.0, 0.0, 0.0, -20.0
         if not clean or not bad:
             return
-        top, length = best(clean)
+        clean, bad = searched(clean), searched(bad)
+        top = np.array([max((p[2] for p in found), default=0.0) for found, _ in clean])
+        length = np.array([n for _, n in clean], float)
         self.decay = float(np.pi / np.sqrt(6) / max(np.std(top), 0.5))
         self.offset = float(np.mean(self.decay * top - np.log(length)) - 0.5772)
-        x = np.concatenate([self._surprise(top, length), self._surprise(*best(bad))])
+        x = np.array([self._joint([float(self._surprise(p[2], n)) for p in found]) for found, n in clean + bad])
         y = np.concatenate([np.zeros(len(clean)), np.ones(len(bad))])
         design, weights = np.stack([x, np.ones(len(x))], 1), np.array([0.5, -3.0])
         for _ in range(25):
@@ -111,14 +113,18 @@ class PassageModel:
         """-log of the expected number of passages this good in a clean text of this length, from 0 to 40."""
         return np.clip(self.decay * top - np.log(length) - self.offset, 0, 40)
 
+    @staticmethod
+    def _joint(rare: list[float]) -> float:
+        """Surprise at all passages of a text that are rare in clean ones, or else at the best."""
+        return min(sum(r for r in rare if r > 3.0) or max(rare, default=0.0), 40.0)
+
     def judge(self, text: str | None) -> tuple[float, list[dict]]:
         """Chance that the text is toxic, and its passages of under 5 % expected chance finds."""
         scores = self.scores(text)
         found = self.passages(scores)
         length = max(len(scores), 1)
         rare = [float(self._surprise(p[2], length)) for p in found]
-        joint = min(sum(r for r in rare if r > 3.0) or max(rare, default=0.0), 40.0)
-        chance = 1 / (1 + np.exp(-np.clip(self.slope * joint + self.bias, -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(self.slope * self._joint(rare) + self.bias, -30, 30)))
         return float(chance), [{"start": a, "end": b, "score": s} for (a, b, s), r in zip(found, rare) if r > 3.0]
 
 

@@ -62,6 +62,28 @@ def test_every_odd_row_gets_a_result(spark, odd_docs, name, tmp_path):
         assert len(rows) == 11
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_rows_without_an_id_get_a_result(spark, name, tmp_path):
+    rows = [(i, t, "en", "web", 1, 0.5, "x", 7, 3) for i, t in ((1, "some text"), (None, "some text"), (None, "other words"),
+                                                                 (None, None), (2, "last one"))]
+    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1)], LABELS)
+    found = OPERATORS[name](spark.createDataFrame(rows, SCHEMA), labels, tmp_path).select("doc_id").collect()
+    assert sorted(str(r["doc_id"]) for r in found) == ["1", "2", "None", "None", "None"]
+
+
+def test_near_copies_link_through_rows_without_an_id(spark):
+    rows = [(5, "a b c"), (None, "a b c"), (None, "alone here now"), (9, "a b c")]
+    found = simhash.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["component_id"]) for r in found if r["component_id"]) == [("5", 5), ("9", 5), ("None", 5)]
+
+
+def test_one_copy_of_a_repeated_row_stays_with_or_without_an_id(spark):
+    rows = [(1, "one text of a few words"), (1, "one text of a few words"), (None, "quite another text it is"),
+            (None, "quite another text it is")]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["1", "None"]
+
+
 def test_pipeline_stages_keep_columns_on_odd_and_empty_tables(spark, odd_docs):
     for docs in (odd_docs, odd_docs.where("false")):
         for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -35,6 +35,28 @@ def words(text):
     return (text or "").encode().split()
 
 
+def plain_passages(scores):
+    """Maximal-scoring segments by looking back over all earlier candidates each time."""
+    total, found = np.concatenate([[0.0], np.cumsum(scores)]), []
+    for i, score in enumerate(scores):
+        a, b = i, i + 1
+        while score > 0:
+            j = max((j for j, (c, _) in enumerate(found) if total[c] < total[a]), default=None)
+            if j is None or total[found[j][1]] >= total[b]:
+                found.append((a, b))
+                break
+            a = found[j][0]
+            del found[j:]
+    return [(a, b, float(total[b] - total[a])) for a, b in found]
+
+
+def test_passages_of_a_very_long_text_take_a_single_pass():
+    falling = np.tile([1.0, -1.5], 500_000)  # each candidate starts lower than all before
+    rising = np.concatenate([np.tile([1.0, -0.5], 250_000), np.tile([0.5, -0.5], 250_000)])
+    assert len(PassageModel.passages(falling)) == 500_000
+    assert PassageModel.passages(rising)[0][:2] == (0, 499_999)
+
+
 def test_text_statistics_match_a_plain_count(spark, documents):
     def count(text):
         w, lines = words(text), [x for x in text.split("\n") if x.strip(SEPARATORS)]
@@ -86,6 +108,7 @@ def test_passages_match_recursive_maximal_segments(scores):
         return maximal(low, a) + [(a, b, best[0])] + maximal(b, high)
 
     found = PassageModel.passages(np.array(scores, float))
+    assert plain_passages(scores) == found
     assert sum(p[2] for p in found) == sum(p[2] for p in maximal(0, len(scores)))
     assert max((p[2] for p in found), default=0) == max((p[2] for p in maximal(0, len(scores))), default=0)
     assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
