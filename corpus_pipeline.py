@@ -1,8 +1,13 @@
-"""From raw documents to packed training sequences, one written table per stage."""
+"""From raw documents to packed training sequences, one written table per stage.
+
+Filtering stages tell rows apart by their place in the table. So a row without an id is judged like any other, and of a
+repeated row one copy stays.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +18,29 @@ from orrery.llm.token_ids import token_count
 from orrery.session import checkpoint_root
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``, with all their columns."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+ROW = "_row"
+
+
+def _only(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose ``ROW`` is among those that ``judge`` returns, with all their columns."""
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return numbered.join(judge(numbered).select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the fixed limits or lie far outside their language and source."""
-    return _only(docs, outliers.judge_quality(docs).where("kept"))
+    return _only(docs, lambda rows: outliers.judge_quality(rows, ROW).where("kept"))
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any text in a known language, or with under 40 % of it in their main one."""
-    found = language_id.identify_languages(docs, docs)
-    return _only(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.4)))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.4)
+    return _only(docs, lambda rows: language_id.identify_languages(rows, rows, ROW).where(known))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    return _only(docs, simhash.find_near_copies(docs).where("doc_id = component_id"))
+    """Keeps the first document of each group of near copies."""
+    return _only(docs, lambda rows: simhash.find_near_copies(rows, ROW).where(F.col(ROW) == F.col("component_id")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
