@@ -164,7 +164,7 @@ def compress(vectors: DataFrame, label: Column, id_col: str = "vec_id", vector_c
     if length % parts:
         raise ValueError(f"{parts} parts don't divide a length of {length}")
     entries = np.array(first, np.int64).reshape(len(first), parts, -1).transpose(1, 0, 2)
-    keep = max(1, len(first) // 4)
+    keep = max(1, len(first) // 16)
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _pieces(batches):
@@ -181,13 +181,16 @@ def compress(vectors: DataFrame, label: Column, id_col: str = "vec_id", vector_c
         moved = np.nextafter(np.sqrt(((updated - entries) ** 2).sum(-1)), np.inf)
         entries = updated
         if number:
-            keep = min(keep, max(state.agg(F.max("used")).first()[0], len(first) // 8, 1))
-        state = reliable_checkpoint(state.mapInPandas(_follow(entries.astype(float), moved, keep), STATE))
+            keep = min(keep, max(state.agg(F.max("used")).first()[0], 1))
+        state = state.mapInPandas(_follow(entries.astype(float), moved, keep), STATE)
+        if number < rounds - 1:  # of the last round only the codes are needed
+            state = reliable_checkpoint(state)
     code = F.concat(*(F.lower(F.hex(F.substring("near", part * keep + 1, 1))) for part in range(parts)))
-    by_label = state.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    coded = reliable_checkpoint(state.select("id", "label", code.alias("code"), "error"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
     books = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
-    return state.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
-        F.col("id").alias(id_col), code.alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias(id_col), "code", "error", "label_error", F.lit(books).alias("codebooks_sha256"))
 
 
 def _follow(entries: np.ndarray, moved: np.ndarray, keep: int):
