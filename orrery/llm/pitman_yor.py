@@ -4,6 +4,12 @@ The context of a word is the word before it. Every context has a restaurant whos
 in it; each table there sends one customer to the parent restaurant that all contexts share, whose own parent is uniform
 over the vocabulary.
 
+Only the number of tables of each word in each context matters to predictions, and Gibbs sampling draws just that. Given
+one gamma variable per restaurant the words of a restaurant no longer depend on each other. At a discount of one half,
+the weight of 1 + s tables for c customers is (2c - 2 - s)! (4a)^s / (s! (c - 1 - s)!), a being the weight of opening a
+table; writing the first factorial as a gamma integral leaves a gamma and a binomial draw, whatever c is. In a sweep over
+the contexts the probabilities of the shared parent stay fixed; it is seated anew after each pass.
+
 Words meet their counts without a row per token. Each block of documents is reduced to its distinct (context, word)
 pairs, which travel packed by context hash, so all that follows a context meets in one slice and tables are sampled
 there. What slices need to know of a word in the shared parent is added up over all slices and sent back to those that
@@ -15,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +37,8 @@ from orrery.session import checkpoint_root
 #: The word that ends every text; a text's first word follows it.
 END = b""
 STRENGTH = 1.0
+#: The discount at which the number of tables can be drawn exactly in constant time.
+DISCOUNT = 0.5
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -72,23 +81,20 @@ class Block:
                    tokens.astype(np.int32))
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables taken when each dish's customers sit down anew by the Chinese-restaurant rule.
-
-    ``fresh`` is the weight of opening a table. The first 16 customers of a dish sit down one at a time; later ones in
-    groups of a sixteenth of those seated, within which the odds hardly move.
-    """
-    tables = (customers > 0).astype(np.int64)
-    seated, on = 1, np.flatnonzero(customers > 1)
-    while len(on):
-        group = np.minimum(max(1, seated // 16), customers[on] - seated)
-        odds = fresh[on] / (fresh[on] + seated - discount * tables[on])
-        tables[on] += draw.binomial(group, np.clip(odds, 0, 1))
-        seated += max(1, seated // 16)
-        on = on[customers[on] > seated]
+def seat(customers: np.ndarray, tables: np.ndarray, opening: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """One Gibbs step for the number of tables of each dish, given the ``tables`` before and the weight of a new one."""
+    some = np.flatnonzero(customers > 1)
+    more, tables = customers[some] - 1, tables.copy()
+    room = draw.gamma(2 * more + 2 - tables[some])
+    tables[some] = 1 + draw.binomial(more, 4 * opening[some] / (4 * opening[some] + room))
     return tables
 
 
+def opening_weight(tables: np.ndarray | int, draw: np.random.Generator) -> np.ndarray | float:
+    """Draw the weight of a new table in restaurants with so many, which makes their dishes independent."""
+    return DISCOUNT * draw.gamma(STRENGTH / DISCOUNT + tables)
+
+
 @dataclass
 class Totals:
     """Sums over the whole vocabulary."""
@@ -97,15 +103,11 @@ class Totals:
     arrived: int  # customers of the shared parent
     tables: int  # tables there
     types: int
-    discount: float
-
-    def opening(self) -> float:
-        """Weight of a new table for one word in the shared parent."""
-        return (STRENGTH + self.discount * self.tables) / (self.types + 1)
 
     def parent(self, arrived: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """Probability of words in the shared parent."""
-        return (arrived - self.discount * tables + self.opening()) / (self.arrived + STRENGTH)
+        fresh = (STRENGTH + DISCOUNT * self.tables) / (self.types + 1)
+        return (arrived - DISCOUNT * tables + fresh) / (self.arrived + STRENGTH)
 
 
 class Slice:
@@ -124,28 +126,25 @@ class Slice:
     def per_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.word, values, minlength=len(self.names)).astype(np.int64)
 
-    def sweeps(self, parent: np.ndarray, discount: float, number: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Reseat every word in every context; gives the tables and each pair's weight of drawing from the parent."""
+    def sweeps(self, parent: np.ndarray, number: int, seed: int) -> Iterator[np.ndarray]:
+        """Tables of every word in every context after each of ``number`` Gibbs sweeps."""
         draw, tables = np.random.default_rng(seed), (self.count > 0).astype(np.int64)
-
-        def fresh() -> np.ndarray:
-            return (STRENGTH + discount * np.bincount(self.context, tables))[self.context] * parent[self.word]
-
         for _ in range(number):
-            tables = seat(self.count, fresh(), discount, draw)
-            yield tables, fresh()
+            opening = opening_weight(np.bincount(self.context, tables), draw)
+            tables = seat(self.count, tables, opening[self.context] * parent[self.word], draw)
+            yield tables
 
-    def log_chances(self, parent: np.ndarray, discount: float, sweeps: int, seed: int) -> np.ndarray:
-        """log10 of each pair's predictive probability, averaged over the sweeps after the first."""
+    def log_chances(self, parent: np.ndarray, sweeps: int, seed: int) -> np.ndarray:
+        """log10 of each pair's predictive probability, averaged over the second half of twice ``sweeps`` sweeps."""
         everyone = (np.bincount(self.context, self.count) + STRENGTH)[self.context]
         chance = np.zeros(len(self.count))
-        for n, (tables, fresh) in enumerate(self.sweeps(parent, discount, sweeps + 1, seed)):
-            if n:
-                chance += (self.count - discount * tables + fresh) / everyone
+        for tables in islice(self.sweeps(parent, 2 * sweeps, seed), sweeps, None):
+            fresh = (STRENGTH + DISCOUNT * np.bincount(self.context, tables))[self.context] * parent[self.word]
+            chance += (self.count - DISCOUNT * tables + fresh) / everyone
         return np.log10(chance / sweeps)
 
 
-def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 3,
+def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 8,
                 docs_per_slice: int = 4_000, block_chars: int = 10_000_000) -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
@@ -217,12 +216,10 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
 
     def first_tables(rows: pd.DataFrame) -> pd.DataFrame:
         part = slice_of(rows)
-        said = by_home(part, int(rows["slice"].iloc[0]), customers=part.per_word(part.count),
+        return by_home(part, int(rows["slice"].iloc[0]), customers=part.per_word(part.count),
                        arrived=part.per_word(part.count > 0))
-        first = np.arange(len(said)) == 0
-        return said.assign(once=first * (part.count == 1).sum(), twice=first * (part.count == 2).sum())
 
-    def add_words(said: DataFrame, name: str, totals: Totals | None) -> tuple[DataFrame, tuple]:
+    def add_words(said: DataFrame, name: str, before: Totals | None) -> tuple[DataFrame, Totals]:
         """Add up what slices say of each word, seat the shared parent, and address the sums to those that asked."""
         def seated(rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows.sort_values("slice")
@@ -231,9 +228,12 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
             customers, arrived = (np.bincount(word, np.concatenate([_unpack(v, "<i8") for v in rows[c]])).astype(np.int64)
                                   for c in ("customers", "arrived"))
             tables = (arrived > 0).astype(np.int64)
-            if totals:
+            if before:
+                # The weight is drawn from the same seed everywhere, as all homes are parts of one restaurant.
+                weight = opening_weight(before.tables, np.random.default_rng(0)) / (before.types + 1)
                 draw = np.random.default_rng(int(rows["home"].iloc[0]))
-                tables = seat(arrived, np.full(len(names), totals.opening()), totals.discount, draw)
+                for _ in range(sweeps):
+                    tables = seat(arrived, tables, np.full(len(names), weight), draw)
             ends = np.cumsum([len(a) for a in asked]).tolist()
             told = {"home": rows["home"], "slice": rows["slice"]} | {
                 k: [_pack(v[word[a:b]].astype("<i8")) for a, b in zip([0, *ends[:-1]], ends)]
@@ -248,7 +248,7 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
                     "all_arrived long, all_tables long, types long").write.parquet(f"{folder}/{name}"))
         told = spark.read.parquet(f"{folder}/{name}")
         sums = told.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("all_customers", "all_arrived", "all_tables", "types")])
-        return told.select("home", "slice", "customers", "arrived", "tables"), tuple(sums.first())
+        return told.select("home", "slice", "customers", "arrived", "tables"), Totals(*sums.first())
 
     def known(told: pd.DataFrame) -> list[np.ndarray]:
         """Customers, arrivals and tables of a slice's words, in its order."""
@@ -256,29 +256,22 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         return [np.concatenate([_unpack(v, "<i8") for v in told[c]]) for c in ("customers", "arrived", "tables")]
 
     said_schema = "home int, slice int, names binary, customers binary, arrived binary"
-    (pairs.groupBy("slice").applyInPandas(first_tables, f"{said_schema}, once long, twice long")
-     .write.parquet(f"{folder}/first"))
-    said = spark.read.parquet(f"{folder}/first")
-    once, twice = (n or 0 for n in said.agg(F.sum("once"), F.sum("twice")).first())
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
-    told, sums = add_words(said, "start", None)
-    start = Totals(*sums, discount)
+    told, start = add_words(pairs.groupBy("slice").applyInPandas(first_tables, said_schema), "start", None)
 
     def reseat(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         part, (_, arrived, tables) = slice_of(rows), known(told)
         number = int(rows["slice"].iloc[0])
-        *_, (seats, _) = part.sweeps(start.parent(arrived, tables), discount, sweeps, number)
+        *_, seats = part.sweeps(start.parent(arrived, tables), sweeps, number)
         return by_home(part, number, customers=part.per_word(part.count), arrived=part.per_word(seats))
 
-    told, sums = add_words(pairs.groupBy("slice").cogroup(told.groupBy("slice")).applyInPandas(reseat, said_schema),
-                           "seated", start)
-    totals = Totals(*sums, discount)
+    told, totals = add_words(pairs.groupBy("slice").cogroup(told.groupBy("slice")).applyInPandas(reseat, said_schema),
+                             "seated", start)
     trained = totals.customers
 
     def answer(rows: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
         part, (customers, arrived, tables) = slice_of(rows), known(told)
-        logs = part.log_chances(totals.parent(arrived, tables), discount, sweeps, int(rows["slice"].iloc[0]))
+        logs = part.log_chances(totals.parent(arrived, tables), sweeps, int(rows["slice"].iloc[0]))
         logs, counts = logs[part.asked].astype("<f4"), customers[part.word][part.asked].astype("<u8")
         ends = np.cumsum([len(_unpack(v, "<u4")) for v in rows["trained"]]).tolist()
         cuts = list(zip([0, *ends[:-1]], ends))
