@@ -87,10 +87,10 @@ def document_byte_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
 
 
 def document_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, near copies kept apart."""
+    """All documents packed into sequences of 2,048 tokens, near copies kept apart; texts without tokens go anywhere."""
     size = token_count(F.col("text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode("utf-8"))
     docs = read(spark, sf_dir, "documents").select("doc_id", "source", "text", size.alias("size"))
-    return packing.pack_sequences(simhash.near_copy_clusters(docs), F.col("size"), F.col("cluster"))
+    return packing.pack_sequences(simhash.near_copy_clusters(docs), F.col("size"), F.when(F.col("size") > 0, F.col("cluster")))
 
 
 def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,9 +36,12 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
         texts = map(b" ".join, zip(*[words[i:] for i in range(shingle)]))
     else:
         texts = [b" ".join(words)]
-    hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], ">u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes)).tobytes(), "big")
+    hashes = np.frombuffer(b"".join([xxhash.xxh64_digest(t, 42) for t in texts]), np.uint8)
+    # Eight bits, a byte each, add up as one number; 255 rows fit before a byte overflows.
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), 255 * 8):
+        ones += np.unpackbits(hashes[start:start + 255 * 8]).view(np.uint64).reshape(-1, 8).sum(0).view(np.uint8)
+    return int.from_bytes(np.packbits(2 * ones > len(hashes) // 8).tobytes(), "big")
 
 
 def fingerprint_column(text: Column, shingle: int = 3) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -277,3 +278,19 @@ def test_tightest_compatible_sequence_is_chosen():
         number, offset = held.add(length, cluster, source)
         assert 100 - offset == (min(fitting) if fitting else 100)
         inside[number].append((length, cluster, source))
+
+
+def test_fingerprints_count_every_bit_over_all_shingles():
+    draw = np.random.default_rng(8)
+    for length in (1, 2, 3, 4, 50, 257, 258, 5_000):
+        text = [f"w{n}" for n in draw.integers(0, 90, length)]
+        shingles = [" ".join(text[i:i + 3]) for i in range(max(1, length - 2))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = [2 * sum(h >> b & 1 for h in hashes) > len(hashes) for b in range(64)]
+        assert simhash.fingerprint(" \t".join(text).upper()) == sum(1 << b for b in range(64) if bits[b])
+
+
+def test_texts_without_words_share_a_sequence(spark, scratch_dir):
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit(" ").alias("text"), F.concat(F.lit("s"), "id").alias("source"))
+    docs.write.parquet(f"{scratch_dir}/blank/documents.parquet")
+    assert queries.document_sequences(spark, f"{scratch_dir}/blank").select("sequence_id").distinct().count() == 1
