@@ -6,6 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from orrery.functions import unit_hash
@@ -131,3 +134,27 @@ def test_one_column_per_category(spark, sf001):
     assert found.columns[2:] == sorted(counts, key=lambda c: (-counts[c], c))
     for r in found.collect():
         assert [c for c, v in r.asDict().items() if c not in ("urlid", "category") and v] == [r["category"]]
+
+
+def right_share(model, rows):
+    return model.transform(rows).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+
+
+def test_cross_validated_accuracy_is_the_mean_over_both_folds(spark, sf001):
+    data = pages.load_labelled(spark, sf001).select(
+        "urlid", F.col("label").cast("double").alias("y"), array_to_vector("features").alias("raw"))
+    train, test = data.where(unit_hash(1234, "urlid") < 0.8), data.where(unit_hash(1234, "urlid") >= 0.8)
+    folds = [train.where(unit_hash(4321, "urlid") < 0.5), train.where(unit_hash(4321, "urlid") >= 0.5)]
+    indexer = VectorIndexer(inputCol="raw", outputCol="fv", maxCategories=20, handleInvalid="keep")
+
+    def tree(depth, fit_on, score_on):
+        seen = indexer.fit(fit_on)
+        return right_share(DecisionTreeClassifier(featuresCol="fv", labelCol="y", impurity="entropy", maxBins=100,
+                                                  minInfoGain=0.01, seed=1, maxDepth=depth)
+                           .fit(seen.transform(fit_on)), seen.transform(score_on))
+
+    means = {depth: (tree(depth, folds[0], folds[1]) + tree(depth, folds[1], folds[0])) / 2 for depth in (3, 5, 7)}
+    best = max(means, key=lambda depth: (means[depth], -depth))
+    got = {r["family"]: r for r in pages.page_model_cv(spark, sf001).collect()}["tree"]
+    assert got["cv_accuracy"] == pytest.approx(means[best])
+    assert got["test_accuracy"] == pytest.approx(tree(best, train, test))
