@@ -158,3 +158,14 @@ def test_cross_validated_accuracy_is_the_mean_over_both_folds(spark, sf001):
     got = {r["family"]: r for r in pages.page_model_cv(spark, sf001).collect()}["tree"]
     assert got["cv_accuracy"] == pytest.approx(means[best])
     assert got["test_accuracy"] == pytest.approx(tree(best, train, test))
+
+
+def test_sweep_of_single_settings(spark, sf001, labelled):
+    x, y, flags = (labelled[c] for c in ("scaled_category", "label", "category"))
+    got = {(r["model"], r["parameter"], r["value"]): r["area_under_roc"] for r in pages.page_param_sweep(spark, sf001).collect()}
+    assert len(got) == 33
+    for key, setting in {("iterations", 50.0): {"steps": 50}, ("step", 0.01): {"step": 0.01}, ("l2", 0.1): {"reg": 0.1}}.items():
+        assert got["logistic_sgd", *key] == pytest.approx(area(x @ descend(x, y, **setting), y), abs=1e-6)
+    sums = [flags[y == c].sum(0) + 10 for c in (0, 1)]
+    odds = flags @ (np.log(sums[1] / sums[1].sum()) - np.log(sums[0] / sums[0].sum()))
+    assert got["naive_bayes", "lambda", 10.0] == pytest.approx(area(np.round(odds, 9), y), abs=1e-6)
