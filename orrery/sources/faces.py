@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orrery.session import checkpoint_root, reliable_checkpoint
 
 SIZE = 50
+PICTURES_AT_ONCE = 256
 # ITU-R BT.601 luma weights for the blue, green and red channels (BMP stores BGR).
 GREY_WEIGHTS_BGR = (0.114, 0.587, 0.299)
 
@@ -56,15 +57,22 @@ def grey_resized(img: np.ndarray, size: int = SIZE) -> np.ndarray:
     return np.clip(grey[np.ix_(ys, xs)], 0, 255).reshape(-1)
 
 
-def _decode_batches(batches):
+def slices(batches, rows: int = PICTURES_AT_ONCE):
+    """Cut tables into short ones, so that few pictures are held decoded at a time."""
     for pdf in batches:
+        for start in range(0, len(pdf), rows):
+            yield pdf.iloc[start:start + rows]
+
+
+def _decode_batches(batches):
+    for pdf in slices(batches):
         out = {"path": [], "person": [], "width": [], "height": [], "pixels": [], "ok": [], "reason": []}
         for path, content in zip(pdf["path"], pdf["content"]):
             parts = str(path).rstrip("/").split("/")
             person = parts[-2] if len(parts) >= 2 else None
             try:
                 w, h, img = decode_bmp(bytes(content) if content is not None else None)
-                out["pixels"].append(grey_resized(img).tolist())
+                out["pixels"].append(grey_resized(img))
                 out["width"].append(w)
                 out["height"].append(h)
                 out["ok"].append(True)
@@ -128,7 +136,7 @@ def _decode_as_files(pictures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _grey_batches(batches):
-    for pdf in batches:
+    for pdf in slices(batches):
         pixels = []
         for width, height, channels, data in zip(pdf["width"], pdf["height"], pdf["nChannels"], pdf["data"]):
             image = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)

@@ -1,6 +1,7 @@
 import struct
 
 import numpy as np
+import pandas as pd
 
 from orrery.plans import faces as FA
 from orrery.plans import ratings as R
@@ -88,3 +89,11 @@ def test_truncated_svd_matches_numpy(spark, sf001):
         assert np.isclose(comp["sigma"].iloc[0], s[j], rtol=1e-9)
         v = vt[j] if vt[j][np.argmax(np.abs(vt[j]))] > 0 else -vt[j]
         assert np.allclose(comp["loading"].reindex(items).to_numpy(), v, atol=1e-8)
+
+
+def test_few_pictures_are_held_decoded_at_a_time():
+    from orrery.sources.faces import _decode_batches
+    batch = pd.DataFrame({"path": [f"/a/b/{n}" for n in range(1000)], "content": [b"no picture"] * 1000})
+    decoded = list(_decode_batches([batch]))
+    assert max(map(len, decoded)) <= 256
+    assert list(pd.concat(decoded)["path"]) == list(batch["path"])
