@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Long vectors are turned into a matrix so many at a time, however many rows a batch has.
+ROWS_AT_ONCE = 512
+
 
 def sign_fix(vectors: np.ndarray) -> np.ndarray:
     """Flip each column so its entry of largest magnitude is positive (ties: earlier position)."""
@@ -28,7 +31,7 @@ def sign_fix(vectors: np.ndarray) -> np.ndarray:
 
 
 def project_rows(df: DataFrame, vec_col: str, matrix: np.ndarray, out_col: str) -> DataFrame:
-    """Append ``out_col = vec × matrix`` (d×k NumPy matrix) with one matrix product per Arrow batch."""
+    """Append ``out_col = vec × matrix`` (d×k NumPy matrix) with one matrix product per ``ROWS_AT_ONCE`` rows."""
     mat = np.asarray(matrix, dtype=np.float64)
     fields = df.schema.fields + [T.StructField(out_col, T.ArrayType(T.DoubleType()))]
     schema = T.StructType(fields)
@@ -39,9 +42,10 @@ def project_rows(df: DataFrame, vec_col: str, matrix: np.ndarray, out_col: str)
                 pdf[out_col] = pd.Series([], dtype=object)
                 yield pdf
                 continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec_col]])
-            pdf[out_col] = list(x @ mat)
-            yield pdf
+            for start in range(0, len(pdf), ROWS_AT_ONCE):
+                part = pdf.iloc[start:start + ROWS_AT_ONCE]
+                x = np.stack([np.asarray(v, dtype=np.float64) for v in part[vec_col]])
+                yield part.assign(**{out_col: list(x @ mat)})
     return df.mapInPandas(run, schema)
 
 

@@ -79,5 +79,6 @@ def face_pca_svd_agreement(spark: SparkSession, base_dir: str, k: int = 10, tol:
     x = _centred(spark, base_dir)
     pca_basis, _ = la.principal_basis(x, "x", k)
     _, v_svd = la.right_singular_basis(x, "x", k)
-    both = la.project_rows(la.project_rows(x, "x", pca_basis, "a"), "x", np.asarray(v_svd), "b")
+    both = la.project_rows(x, "x", np.hstack([pca_basis, v_svd]), "ab").select(
+        F.slice("ab", 1, pca_basis.shape[1]).alias("a"), F.slice("ab", pca_basis.shape[1] + 1, v_svd.shape[1]).alias("b"))
     return la.count_agreeing(both, "a", "b", tol).select(F.col("n_images").cast("long"), F.col("n_agree").cast("long"))
