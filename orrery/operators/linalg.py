@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -98,7 +99,8 @@ def truncated_svd_entries(entries: DataFrame, row: str, col: str, value: str, k:
 
     Rows and columns are densely re-indexed and the entries handed to MLlib as a
     coordinate matrix, so the Lanczos iterations (ARPACK on the driver) only see
-    ``AᵀA·v`` products summed on the executors. The k right singular vectors are
+    ``AᵀA·v`` products summed on the executors. The rows are kept for them, so they are put together
+    once and not for every product. The k right singular vectors are
     model-sized (one value per column and component); they come back as
     ``(col, component, loading)`` rows, each component signed so its entry of
     largest magnitude is positive (ties: smaller column key).
@@ -113,7 +115,11 @@ def truncated_svd_entries(entries: DataFrame, row: str, col: str, value: str, k:
            .select(F.col("_i").cast("long").alias("i"), F.col("_j").cast("long").alias("j"),
                    F.col(value).cast("double").alias("value")))
     matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", ent, 0, 0))
-    svd = matrix.toRowMatrix().computeSVD(k, computeU=False)
+    by_row = matrix.toRowMatrix()
+    kept = by_row._java_matrix_wrapper._java_model.rows().persist(
+        spark.sparkContext._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK))
+    svd = by_row.computeSVD(k, computeU=False)
+    kept.unpersist(False)
     sigma = svd.s.toArray()
     v = sign_fix(svd.V.toArray())
     rows = [(int(j), c + 1, float(v[j, c])) for j in range(v.shape[0]) for c in range(v.shape[1])]
