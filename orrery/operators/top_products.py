@@ -22,6 +22,10 @@ from orrery.session import reliable_checkpoint
 #: Products of rounded numbers can exceed the exact bound by a little.
 SLACK = 1 + 1e-9
 CHUNK = 128
+#: Each query is sent to every block that matters to it and each target to every slice, so large ones save shuffles.
+BLOCK_ROWS = 65_536
+#: Fewer queries than fill a slice for each core are spread over all cores, if so many are left to each.
+LEAST_ROWS = 4096
 FOUND = "query long, target long, score double"
 
 
@@ -63,8 +67,8 @@ def search_block(queries: pd.DataFrame, targets: pd.DataFrame, k: int) -> tuple[
     return (_first_k(pd.concat(found), k) if found else pd.DataFrame({"query": [], "target": [], "score": []})), scored
 
 
-def top_products(queries: DataFrame, targets: DataFrame, k: int, block_rows: int = 4096, slice_rows: int = 8192
-                 ) -> DataFrame:
+def top_products(queries: DataFrame, targets: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
+                 slice_rows: int = BLOCK_ROWS) -> DataFrame:
     """query, target, score, rank: for each query the ``k`` targets of largest inner product, ties by smaller target.
 
     Both tables have a unique ``id`` and ``features``, an array of doubles. Each query gets ``min(k, targets)`` rows.
@@ -75,7 +79,8 @@ def top_products(queries: DataFrame, targets: DataFrame, k: int, block_rows: int
     blocks = reliable_checkpoint(by_length.withColumn("block", (F.col("place") / block_rows).cast("int")).drop("place"))
     longest = blocks.groupBy("block").agg(F.max("length").alias("longest"))
     n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-    slices = max(1, -(-queries.count() // slice_rows))
+    n_queries, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    slices = max(1, -(-n_queries // slice_rows), min(cores, -(-n_queries // LEAST_ROWS)))
     dealt = queries.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
 
