@@ -30,6 +30,20 @@ def test_unseen_user_is_unscored(spark):
     assert row["n_test"] == 2 and row["n_scored"] == 1 and row["n_unscored"] == 1
 
 
+def test_few_indexed_events_lie_in_one_partition(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        events = spark.range(4000).selectExpr("id % 80 AS user_id", "id % 51 AS item_id", "1.0 + id % 5 AS rating")
+        ix = fz.index_events(events)
+        assert ix.n_rows == ix.data.count() == 4000
+        assert [df.rdd.getNumPartitions() for df in (ix.data, ix.user_index, ix.item_index)] == [1, 1, 1]
+        ix.release()
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_recommendation_laws(spark, sf001):
     fm = M._fit_all(spark, sf001, prefix="t_als")
     recs = fz.recommend_items(fm, 10).toPandas()
