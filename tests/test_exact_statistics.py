@@ -67,6 +67,22 @@ def test_gradient_descent_matches_numpy(spark):
     assert fit.weights == pytest.approx(w.tolist())
 
 
+def test_descents_share_their_passes(spark):
+    draw = np.random.default_rng(5)
+    x, y = draw.normal(size=(200, 3)), draw.integers(0, 2, 200)
+    df = spark.createDataFrame([(r.tolist(), int(v)) for r, v in zip(x, y)], "x array<double>, y int").coalesce(1)
+    settings = [(1, 1.0, 0.0), (4, 1.0, 0.0), (4, 0.1, 0.0), (3, 1.0, 0.5), (2, 10.0, 0.0)]
+    spark.sparkContext.setJobGroup("descents", "fits that share passes")
+    found = models.logistic_descents(df, "x", "y", 3, settings)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("descents")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for (steps, size, reg), weights in zip(settings, found):
+        alone = models.gradient_descent(df, "x", "y", 3, steps=steps, step_size=size, reg=reg, tol=None)
+        assert weights == pytest.approx(alone.weights, rel=1e-12)
+    assert len(jobs) <= 2 * 4
+    assert models.logistic_descents(df.where("y > 1"), "x", "y", 3, settings[:1]) == [[0.0, 0.0, 0.0]]
+
+
 def test_vocabularies_have_no_size_limit(spark):
     n = 120_000
     rows = spark.range(n).select(F.format_string("v%06d", "id").alias("value")).unionAll(
