@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,6 +20,11 @@ from pyspark.sql import types as T
 
 #: Long vectors are turned into a matrix so many at a time, however many rows a batch has.
 ROWS_AT_ONCE = 512
+#: Vectors that a search for eigenvectors keeps; more of them save passes over the matrix.
+BASIS = 24
+ENTRIES_AT_ONCE = 1_000_000
+#: Long sums are put together in pieces of so many values.
+PIECE = 65_536
 
 
 def sign_fix(vectors: np.ndarray) -> np.ndarray:
@@ -94,38 +100,113 @@ def right_singular_basis(df: DataFrame, vec_col: str, k: int) -> tuple[np.ndarra
     return svd.s.toArray(), svd.V.toArray()
 
 
+def largest_eigenpairs(multiply, n: int, k: int, basis: int = BASIS, tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest eigenvalues of a symmetric n×n matrix without negative ones, and their vectors (n×k).
+
+    ``multiply(x)`` returns the matrix times ``x``. This is Lanczos iteration that keeps up to ``basis`` vectors; when they
+    are full, it goes on from the best half. If what a start vector reaches is used up, a new one is drawn, up to k times,
+    as equal eigenvalues show only once per start.
+    """
+    k, basis = min(k, n), min(n, max(basis, 2 * k + 2))
+    draw = np.random.default_rng(0)
+    q, h, size, starts = np.zeros((basis, n)), np.zeros((basis, basis)), 0, 0
+
+    def apart(x: np.ndarray) -> np.ndarray:
+        for _ in range(2):
+            x = x - (q[:size] @ x) @ q[:size]
+        return x
+
+    new = draw.normal(size=n)
+    while True:
+        q[size] = new / np.linalg.norm(new)
+        product = multiply(q[size])
+        size += 1
+        h[size - 1, :size] = h[:size, size - 1] = q[:size] @ product
+        new = apart(product)
+        rest = np.linalg.norm(new)
+        values, vectors = np.linalg.eigh(h[:size, :size])
+        values, vectors = values[::-1], vectors[:, ::-1]
+        exhausted = rest <= 1e-13 * max(values[0], 1e-300)
+        if size == n or (size >= k and (starts >= k if exhausted else (rest * np.abs(vectors[-1, :k]) <= tol * values[:k]).all())):
+            return values[:k], q[:size].T @ vectors[:, :k]
+        if size == basis:
+            size = max(k, basis // 2)
+            q[:size] = vectors[:, :size].T @ q
+            h[:] = np.diag(np.pad(values[:size], (0, basis - size)))
+        if exhausted:
+            new, starts = apart(draw.normal(size=n)), starts + 1
+
+
+def _row_blocks(batches):
+    """Entries ``i, j, value`` sorted by ``i`` as blocks of whole rows, about ``ENTRIES_AT_ONCE`` each."""
+    held, n = [], 0
+
+    def packed(part: pd.DataFrame) -> pd.DataFrame:
+        row = np.unique(part["i"].to_numpy(), return_inverse=True)[1]
+        return pd.DataFrame({"i": [row.astype("<i4").tobytes()], "j": [part["j"].to_numpy("<i4").tobytes()],
+                             "value": [part["value"].to_numpy("<f8").tobytes()]})
+
+    for pdf in batches:
+        held.append(pdf)
+        n += len(pdf)
+        if n >= ENTRIES_AT_ONCE:
+            entries = pd.concat(held)
+            cut = int(np.searchsorted(entries["i"].to_numpy(), entries["i"].iloc[-1]))
+            if cut:
+                yield packed(entries.iloc[:cut])
+            held, n = [entries.iloc[cut:]], 0
+    if sum(map(len, held)):
+        yield packed(pd.concat(held))
+
+
+def _gram_times(blocks: DataFrame, x: np.ndarray) -> np.ndarray:
+    """``AᵀA·x`` for the matrix whose rows lie in ``blocks``; pieces of the result are summed up on the executors."""
+    n = len(x)
+
+    def run(batches):
+        total = np.zeros(n)
+        for pdf in batches:
+            for i, j, value in zip(pdf["i"], pdf["j"], pdf["value"]):
+                i, j, value = np.frombuffer(i, "<i4"), np.frombuffer(j, "<i4"), np.frombuffer(value)
+                total += np.bincount(j, value * np.bincount(i, value * x[j])[i], minlength=n)
+        for start in range(0, n, PIECE):
+            yield pd.DataFrame({"start": [start], "piece": [total[start:start + PIECE].tobytes()]})
+
+    def add(pieces: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(p) for p in pieces["piece"]], axis=0)
+        return pd.DataFrame({"start": pieces["start"].iloc[:1], "piece": [total.tobytes()]})
+
+    kind = "start long, piece binary"
+    pieces = blocks.mapInPandas(run, kind).groupBy("start").applyInPandas(add, kind).collect()
+    return np.concatenate([np.frombuffer(r["piece"]) for r in sorted(pieces, key=lambda r: r["start"])])
+
+
 def truncated_svd_entries(entries: DataFrame, row: str, col: str, value: str, k: int = 3) -> tuple[np.ndarray, DataFrame]:
     """Top-k singular values and right singular vectors of a sparse matrix given as entries.
 
-    Rows and columns are densely re-indexed and the entries handed to MLlib as a
-    coordinate matrix, so the Lanczos iterations (ARPACK on the driver) only see
-    ``AᵀA·v`` products summed on the executors. The rows are kept for them, so they are put together
-    once and not for every product. The k right singular vectors are
-    model-sized (one value per column and component); they come back as
-    ``(col, component, loading)`` rows, each component signed so its entry of
-    largest magnitude is positive (ties: smaller column key).
+    Rows and columns are densely re-indexed and the entries cached as NumPy blocks of whole rows. The Lanczos iteration
+    on the driver only sees ``AᵀA·v`` products summed on the executors. It keeps ``BASIS`` vectors with one value per
+    column, so that it needs few passes. The right singular vectors come back as ``(col, component, loading)`` rows, each
+    component signed so its entry of largest magnitude is positive (ties: smaller column key). Singular values that
+    are zero but for rounding are left out.
     """
-    from pyspark.mllib.common import callMLlibFunc
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix
     from orrery.operators.indexing import dense_index
-    spark = entries.sparkSession
     ri = dense_index(entries, row, "_i")
     ci = dense_index(entries, col, "_j").cache()
-    ent = (entries.join(ri, row).join(ci, col)
-           .select(F.col("_i").cast("long").alias("i"), F.col("_j").cast("long").alias("j"),
-                   F.col(value).cast("double").alias("value")))
-    matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", ent, 0, 0))
-    by_row = matrix.toRowMatrix()
-    kept = by_row._java_matrix_wrapper._java_model.rows().persist(
-        spark.sparkContext._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK))
-    svd = by_row.computeSVD(k, computeU=False)
-    kept.unpersist(False)
-    sigma = svd.s.toArray()
-    v = sign_fix(svd.V.toArray())
-    rows = [(int(j), c + 1, float(v[j, c])) for j in range(v.shape[0]) for c in range(v.shape[1])]
-    loadings = spark.createDataFrame(rows, "_j int, component int, loading double")
-    out = loadings.join(ci, "_j").select(col, "component", "loading")
-    return sigma, out
+    n = ci.count()
+    blocks = (entries.join(ri, row).join(ci, col)
+              .select(F.col("_i").alias("i"), F.col("_j").alias("j"), F.col(value).cast("double").alias("value"))
+              .repartition("i").sortWithinPartitions("i")
+              .mapInPandas(_row_blocks, "i binary, j binary, value binary").persist(StorageLevel.MEMORY_AND_DISK))
+    squares, v = largest_eigenpairs(lambda x: _gram_times(blocks, x), n, k) if n else (np.zeros(0), np.zeros((0, 0)))
+    blocks.unpersist()
+    sigma = np.sqrt(np.clip(squares, 0.0, None))
+    sigma = sigma[sigma > 1e-9 * sigma.max(initial=0.0)]
+    v = sign_fix(v[:, :len(sigma)])
+    loadings = entries.sparkSession.createDataFrame(pa.table({
+        "_j": np.repeat(np.arange(n, dtype=np.int32), len(sigma)),
+        "component": np.tile(np.arange(1, len(sigma) + 1, dtype=np.int32), n), "loading": v.ravel()}))
+    return sigma, loadings.join(ci, "_j").select(col, "component", "loading")
 
 
 def spectrum_from_gram(g: np.ndarray, m: int) -> np.ndarray:

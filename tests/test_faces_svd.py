@@ -3,6 +3,7 @@ import struct
 import numpy as np
 import pandas as pd
 
+from orrery.operators import linalg as la
 from orrery.plans import faces as FA
 from orrery.plans import ratings as R
 from orrery.sources import faces as fsrc
@@ -97,3 +98,19 @@ def test_few_pictures_are_held_decoded_at_a_time():
     decoded = list(_decode_batches([batch]))
     assert max(map(len, decoded)) <= 256
     assert list(pd.concat(decoded)["path"]) == list(batch["path"])
+
+
+def test_eigenpairs_take_few_products():
+    draw = np.random.default_rng(8)
+    values = np.concatenate([[400.0, 130.0, 125.0], np.linspace(0.0, 100.0, 497)])
+    vectors = np.linalg.qr(draw.normal(size=(500, 500)))[0]
+    matrix, products = vectors * values @ vectors.T, []
+
+    def multiply(x):
+        products.append(1)
+        return matrix @ x
+    found, basis = la.largest_eigenpairs(multiply, 500, 3)
+    assert np.allclose(found, values[:3], rtol=1e-10) and len(products) < 60
+    assert np.allclose(np.abs(vectors[:, :3].T @ basis), np.eye(3), atol=1e-6)
+    assert np.allclose(la.largest_eigenpairs(lambda x: 25 * x, 60, 3)[0], 25)
+    assert np.allclose(la.largest_eigenpairs(lambda x: 0 * x, 2, 3)[0], 0)
