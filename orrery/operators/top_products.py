@@ -23,7 +23,9 @@ from orrery.session import reliable_checkpoint
 SLACK = 1 + 1e-9
 CHUNK = 128
 #: Each query is sent to every block that matters to it and each target to every slice, so large ones save shuffles.
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 262_144
+#: A task scores so many queries of its slice at once, which bounds its memory.
+QUERIES_AT_ONCE = 32_768
 #: Fewer queries than fill a slice for each core are spread over all cores, if so many are left to each.
 LEAST_ROWS = 4096
 FOUND = "query long, target long, score double"
@@ -87,7 +89,7 @@ def top_products(queries: DataFrame, targets: DataFrame, k: int, block_rows: int
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query": [], "target": [], "score": []})
-        return search_block(left, right, k)[0]
+        return pd.concat([search_block(left[n:n + QUERIES_AT_ONCE], right, k)[0] for n in range(0, len(left), QUERIES_AT_ONCE)])
 
     ranked, first, width = None, 0, 1
     while first < n_blocks:

@@ -41,3 +41,21 @@ def test_empty_tables(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, [1.0, 2.0])], SCHEMA)
     assert top_products(none, one, 3).count() == 0
     assert top_products(one, none, 3).count() == 0
+
+
+def test_tables_of_moderate_size_are_searched_in_one_pass(spark, monkeypatch):
+    from orrery.operators import top_products as search
+    passes, keep = [], search.reliable_checkpoint
+    monkeypatch.setattr(search, "reliable_checkpoint", lambda df: passes.append(df.columns) or keep(df))
+    few = spark.createDataFrame([(1, [1.0]), (2, [-1.0])], SCHEMA)
+    many = spark.range(140_000).selectExpr("id", "array(cast(id % 70001 AS double)) AS features")
+    found = top_products(few, many, 2).orderBy("query", "rank").collect()
+    assert [(r["query"], r["target"]) for r in found] == [(1, 70_000), (1, 69_999), (2, 0), (2, 70_001)]
+    assert sum("rank" in columns for columns in passes) == 1
+
+
+def test_slices_too_large_to_score_at_once_lose_no_query(spark):
+    many = spark.range(140_000).selectExpr("id", "array(1.0D + id) AS features")
+    targets = spark.createDataFrame([(7, [2.0]), (8, [3.0])], SCHEMA)
+    found = top_products(many, targets, 1)
+    assert found.where("target = 8 AND score = 3 * (1 + query)").select("query").distinct().count() == found.count() == 140_000
