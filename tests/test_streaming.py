@@ -91,3 +91,29 @@ def test_upsert_takes_new_events_of_a_merged_period_and_other_batch_bounds(spark
     grown = merge_in_batches(spark, df, state, "yyyy-MM")
     whole = merge_in_batches(spark, df, state + "-whole", "yyyy-MM-dd")
     assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_upsert_reads_its_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    events = spark.createDataFrame(EVENTS, SCHEMAS["ratings"]).mapInArrow(counted, SCHEMAS["ratings"])
+    state = os.path.join(tempfile.mkdtemp(prefix="orrery-upsert-"), "a")
+    merged = merge_in_batches(spark, events, state, "yyyy-MM-dd HH:mm")
+    assert len(CurrentRatings(spark, state).commits()) == 6
+    assert merged.count() == 4 and read.value == len(EVENTS)
+
+
+def test_upsert_keeps_null_ids_and_skips_events_without_arrival(spark):
+    # Made-up events: repeats, missing ids, and one that has no time of arrival.
+    rows = [(None, 1, 4.0, None, _ts(1)), (None, 1, 4.0, None, _ts(1)), (None, 1, 2.0, _ts(0), _ts(400)),
+            (2, None, 5.0, _ts(0), _ts(1)), (3, 1, 5.0, _ts(0), None)]
+    state = os.path.join(tempfile.mkdtemp(prefix="orrery-upsert-"), "a")
+    df = spark.createDataFrame(rows, SCHEMAS["ratings"])
+    for _ in range(2):
+        got = merge_in_batches(spark, df, state)
+        assert sorted(map(tuple, got.collect()), key=str) == [
+            (2, None, 5.0, _ts(0), 1, _ts(1)), (None, 1, 2.0, _ts(0), 2, _ts(400))]
