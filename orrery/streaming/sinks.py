@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT = "batch_id long, path string"
+
+
 class VersionedSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -24,19 +27,18 @@ class VersionedSink:
 
     def committed(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.commits)
+            return spark.read.schema(COMMIT).parquet(self.commits)
         except AnalysisException:
             return None
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         done = self.committed(spark)
-        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if done is not None and done.where(F.col("batch_id") == batch_id).collect():
             return
         data = f"{self.path}/data/batch-{batch_id:08d}-{uuid.uuid4().hex}"
         df.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(data)
-        spark.createDataFrame([(int(batch_id), data)], "batch_id long, path string") \
-            .write.mode("append").parquet(self.commits)
+        spark.createDataFrame([(int(batch_id), data)], COMMIT).coalesce(1).write.mode("append").parquet(self.commits)
 
     def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
         """The newest committed row of each key, or None before the first commit."""
@@ -44,6 +46,8 @@ class VersionedSink:
         if done is None:
             return None
         paths = [r["path"] for r in done.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+        if not paths:
+            return None
         rows = spark.read.parquet(*paths)
         value_cols = [c for c in rows.columns if c not in keys and c != "_batch"]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "_batch").alias("_v"))

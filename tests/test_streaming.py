@@ -5,6 +5,7 @@ import tempfile
 
 from orrery.sources.tables import SCHEMAS
 from orrery.streaming import aggregates as A
+from orrery.streaming.sinks import VersionedSink
 from orrery.streaming.upsert import CurrentRatings, merge_in_batches
 
 
@@ -117,3 +118,19 @@ def test_upsert_keeps_null_ids_and_skips_events_without_arrival(spark):
         got = merge_in_batches(spark, df, state)
         assert sorted(map(tuple, got.collect()), key=str) == [
             (2, None, 5.0, _ts(0), 1, _ts(1)), (None, 1, 2.0, _ts(0), 2, _ts(400))]
+
+
+def test_sink_looks_up_its_commits_in_one_job(spark):
+    sink = VersionedSink(os.path.join(tempfile.mkdtemp(prefix="orrery-sink-"), "a"))
+    os.makedirs(sink.commits)  # as a crash within the first commit leaves it
+    assert sink.current(spark, ["k"]) is None
+    rows = spark.createDataFrame([(1, 10), (None, 20)], "k long, v long")
+    sink.write_batch(rows, 0)
+    context, jobs = spark.sparkContext, {}
+    for step, batch in [("new", 1), ("replayed", 1)]:
+        context.setJobGroup(step, step)
+        sink.write_batch(rows.selectExpr("k", "v + 1 AS v"), batch)
+        jobs[step] = len(context.statusTracker().getJobIdsForGroup(step))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == {"new": 3, "replayed": 1}  # look up, write the rows, write the commit
+    assert sorted(map(tuple, sink.current(spark, ["k"]).collect()), key=str) == [(1, 11), (None, 21)]
